@@ -9,14 +9,15 @@ Pages are small, so a window partition is one page; ordering always uses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
 from ledgerloom.operators.fetch import PAGE_KEY
 
 
-
 def _page():
     return Window.partitionBy(*PAGE_KEY)
 
@@ -170,3 +171,16 @@ def realign_header(rows: DataFrame) -> DataFrame:
     )
     page = page.where(F.col("n") >= 2)
     return page.select(*PAGE_KEY, "title", F.concat(F.array(F.col("title")), F.col("second")).alias("header"))
+
+
+def value_cells(rows: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:
+    """Every cell after a row's first, stripped, with its parsed amount.
+
+    One row per (page_id, row_no, pos), pos counting from 1 in the row as
+    extracted; ``parse`` turns the stripped text into a decimal or NULL.
+    """
+    cells = rows.select("page_id", "row_no", F.posexplode("cells").alias("pos", "cell")).where("pos >= 1")
+    raw = text.strip(F.col("cell"))
+    return cells.select(
+        "page_id", "row_no", F.col("pos").cast("int").alias("pos"), raw.alias("raw"), parse(raw).alias("amount")
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import K, PAGE
+from ledgerloom.schemas import K, PAGE, STATEMENTS
 
 #: Columns that identify a fetched page; page_id alone is unique, the others
 #: ride along so windows keyed on them reuse a partitioning by statement key.
@@ -52,3 +52,14 @@ def current_statement_rows(rows: DataFrame) -> DataFrame:
     columns, so this one exchange serves the whole statement build.
     """
     return distinct_rows(keep_current(rows).repartition(*K))
+
+
+def scan_statement_pages(pages: DataFrame, statements: list[str] | None = None) -> DataFrame:
+    """The current fetch of every stored page of the listed statements (default all four).
+
+    The statement filter reaches the Parquet scan; html and url pass unchanged.
+    """
+    wanted = list(STATEMENTS if statements is None else statements)
+    listed = pages.where(F.col("statement").isin(wanted))
+    cols = ["page_id", "company", "basis", "statement", "page_no", "url", "fetched_at", "html"]
+    return keep_current(listed).select(*cols)

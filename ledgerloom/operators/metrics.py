@@ -149,3 +149,45 @@ def pivot_periods(metrics: DataFrame, periods: DataFrame, width: int = 10) -> Da
     slots = list(range(width))
     wide = numbered.groupBy("company", "basis", "metric").pivot("period_no", slots).agg(F.first("amount"))
     return wide.select("company", "basis", "metric", *[F.col(str(i)).cast(TOTAL).alias(f"p{i}") for i in slots])
+
+
+#: The metrics of the core profit view, in report order.
+CORE_PROFIT_METRICS = ["Sales", "Cost of Goods Sold", "Gross Profit", "Operating Profit"]
+
+
+def core_profit_metrics(facts: DataFrame, rules: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """Sales, cost of goods sold, gross and operating profit per company period.
+
+    Only the rules of the wanted metrics are joined, so lines that feed no
+    wanted metric are dropped before any shuffle.
+    """
+    names = list(CORE_PROFIT_METRICS if wanted is None else wanted)
+    picked = rules.where(F.col("metric").isin(names))
+    return standard_metrics(facts, picked).select(*CP, "metric", "amount")
+
+
+def stack_statements(facts: DataFrame) -> DataFrame:
+    """Every saved row of a company in statement order, numbered by ``seq`` from 1.
+
+    Rows are ordered by statement, line_no, then period_no with NULL first.
+    A company may hold a large share of all rows, so the running count is
+    taken over lines (one row each, a tenth of the rows), and periods are
+    ranked only within their line; no window ever holds all of one
+    company's rows.
+    """
+    ordered = facts.withColumn("stmt_order", statement_order())
+    per_line = ordered.groupBy("company", "basis", "stmt_order", "line_no").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("company", "basis").orderBy("stmt_order", "line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_line.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    in_line = Window.partitionBy("company", "basis", "stmt_order", "line_no").orderBy(
+        F.col("period_no").asc_nulls_first()
+    )
+    ranked = ordered.withColumn("_rank", F.row_number().over(in_line))
+    joined = ranked.join(offsets, ["company", "basis", "stmt_order", "line_no"])
+    return joined.select(
+        "company", "basis", "statement", F.col("stmt_order").cast("int").alias("stmt_order"),
+        (F.col("offset") + F.col("_rank")).cast("int").alias("seq"),
+        "label", "line_no", "period_no", "raw", "amount",
+    )

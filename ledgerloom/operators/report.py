@@ -25,6 +25,9 @@ MAX_TEMPLATE_ROWS = 100_000
 #: Default sheet of the standard report.
 DEFAULT_SHEET = "standard"
 
+#: Columns of a filled template before and after missing amounts become zero.
+FILLED_COLUMNS = ["company", "basis", "period", "period_no", "row_no", "label", "matched", "amount"]
+
 
 def reset_template_values(cells: DataFrame) -> DataFrame:
     """Every float cell set to '0'; text, integer and formula cells stay."""
@@ -75,10 +78,17 @@ def check_template_bounds(cells: DataFrame, bounds: list[str] | None = None) ->
 
 
 def template_rows(cells: DataFrame, sheet: str = DEFAULT_SHEET, bounds: list[str] | None = None) -> DataFrame:
-    """The report rows of one sheet, with the type and text of their column-3 cell."""
+    """The report rows of one sheet, first bound to last, with their column-3 cell.
+
+    Rows are those with a text label from the first bound row through the
+    last bound row, each once.
+    """
     names = BOUNDS if bounds is None else bounds
     sheet_cells = cells.where(F.col("sheet") == sheet)
-    rows = slice_template(sheet_cells, names).select("row_no", "label")
+    labels = clean_template_labels(sheet_cells)
+    marked = labels.join(bound_rows(labels, names), "sheet")
+    last = f"b{len(names)}"
+    rows = marked.where(F.col("row_no").between(F.col("b1"), F.col(last))).select("row_no", "label")
     first_values = sheet_cells.where(F.col("col_no") == 3).select(
         "row_no", F.col("cell_type").alias("value_type"), F.col("value").alias("value_text")
     )

@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some jobs return, over the stored tables as views.
+
+Each statement is an independent restatement of a job's rules in SQL; the
+tests run it next to the Spark job on the same tables and compare results.
+"""
+
+from __future__ import annotations
+
+SQL: dict[str, str] = {}

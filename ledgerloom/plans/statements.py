@@ -17,13 +17,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning, merge, sections
-from ledgerloom.operators.fetch import PAGE_KEY, current_statement_rows
-from ledgerloom.schemas import FACT_COLUMNS, K
+from ledgerloom.operators import report as reporting
+from ledgerloom.operators.fetch import PAGE_KEY, current_statement_rows, distinct_rows
+from ledgerloom.schemas import K, REPORT_COLUMNS
+from ledgerloom.session import fresh_path
+from ledgerloom.sources import html, sinks
 
 
 @dataclass
@@ -144,12 +147,132 @@ def statement_history_wide(facts: DataFrame, width: int = 10) -> DataFrame:
     return wide.select(*K, "line_no", "label", *cols)
 
 
-__all__ = [
-    "FACT_COLUMNS",
-    "PreparedPages",
-    "build_statements_from_rows",
-    "build_statements_outer_from_rows",
-    "merge_single_page",
-    "prepare_pages",
-    "statement_history_wide",
-]
+
+
+def locate_page_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """First row of every anchor of the page's statement, on every page of ``rows``."""
+    located = sections.locate_anchors(distinct_rows(rows), anchors)
+    return located.select("page_id", "anchor_no", "label", "row_no")
+
+
+def common_anchor_table(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Per statement key, the anchors located on every usable current page."""
+    prepared = prepare_pages(current_statement_rows(rows), anchors)
+    return prepared.common.select(*K, "anchor_no", "label")
+
+
+def section_table(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Section of every cleaned row of the usable current pages."""
+    prepared = prepare_pages(current_statement_rows(rows), anchors)
+    return prepared.rows.select("page_id", "row_no", "section_no")
+
+
+def order_lines(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Every merged line (section, label, occurrence) of a statement key with its line_no."""
+    lines = sectioned_lines(prepare_pages(current_statement_rows(rows), anchors))
+    numbered = merge.line_table(lines, ["section_no", "label", "occurrence"])
+    return numbered.select(*K, F.col("section_no").cast("int").alias("section_no"), "label", "occurrence", "line_no")
+
+
+def union_labels(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each distinct (label, occurrence) of a statement key once, in its smallest section.
+
+    Its line_no is that of its line in the smallest section, as ordered by
+    :func:`order_lines`.
+    """
+    lines = order_lines(rows, anchors)
+    return lines.groupBy(*K, "label", "occurrence").agg(
+        F.min("section_no").alias("section_no"), F.min("line_no").alias("line_no")
+    ).select(*K, "section_no", "label", "occurrence", "line_no")
+
+
+def statement_coverage(rows: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5) -> DataFrame:
+    """Per statement key: pages fetched, usable pages with a header, and distinct periods."""
+    current = current_statement_rows(rows)
+    cells = F.col("cells")
+    is_header = text.is_period_header(cells, pattern)
+    per_page = current.groupBy(*PAGE_KEY).agg(
+        (F.count(F.when(text.has_text(cells), 1)) >= min_rows).alias("enough"),
+        F.max(is_header).alias("has_header"),
+        F.flatten(F.collect_list(F.when(is_header, text.compact(cells)))).alias("periods"),
+    )
+    good = F.col("enough") & F.col("has_header")
+    return per_page.groupBy(*K).agg(
+        F.countDistinct("page_no").cast("int").alias("pages"),
+        F.count(F.when(good, 1)).cast("int").alias("usable_pages"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.when(good, F.col("periods")))))).cast("int").alias("periods"),
+    )
+
+
+def missing_statements(rows: DataFrame, saved: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Statements of the keys in ``rows`` that ``saved`` lacks; saved keys are never rebuilt.
+
+    The anti join runs on the raw rows, so pages of saved keys are dropped
+    before any cleaning work.
+    """
+    saved_keys = saved.select(*K).distinct()
+    return build_statements_from_rows(rows.join(saved_keys, K, "left_anti"), anchors)
+
+
+def refresh_saved_statements(spark: SparkSession, rows: DataFrame, anchors: DataFrame, saved_path: str) -> DataFrame:
+    """Append the statements of keys not yet saved at ``saved_path``; returns the rows appended.
+
+    Each run reads the saved keys afresh, so a second run, or a rerun after a
+    stop that had already committed its append, appends nothing. The new
+    rows are materialised once, so the append and the returned rows agree.
+    """
+    saved = sinks.read_saved_statements(spark, saved_path)
+    new_rows = missing_statements(rows, saved, anchors)
+    staged = fresh_path(saved_path.rstrip("/") + "-staging", "refresh")
+    sinks.write_statements(new_rows, staged)
+    fresh = sinks.read_statements(spark, staged)
+    sinks.append_statements(fresh, saved_path)
+    return fresh
+
+
+def report_from_pages(
+    spark: SparkSession,
+    pages: DataFrame,
+    anchors: DataFrame,
+    rules: DataFrame,
+    cells: DataFrame,
+    base: str,
+    sheet: str = reporting.DEFAULT_SHEET,
+) -> DataFrame:
+    """The standard report of every company straight from stored HTML pages.
+
+    Pages are parsed, the current fetch of each page is merged into
+    statements, which are saved partitioned by statement below ``base``;
+    the report is built from them and saved per company, and the saved
+    report is returned.
+    """
+    meta = pages.select("page_id", "company", "basis", "statement", "page_no", "fetched_at", "html")
+    rows = html.extract_table_rows(meta)
+    facts = build_statements_from_rows(rows, anchors)
+    facts_path = fresh_path(base, "page-statements")
+    sinks.write_statements(facts, facts_path)
+    saved = sinks.read_statements(spark, facts_path)
+    rep = reporting.build_report(saved, rules, cells, sheet)
+    report_path = fresh_path(base, "page-report")
+    sinks.write_report(rep, report_path, "parquet", by_company=True)
+    return sinks.read_report(spark, report_path, "parquet")
+
+
+def report_from_search(
+    spark: SparkSession,
+    resolved: DataFrame,
+    pages: DataFrame,
+    anchors: DataFrame,
+    rules: DataFrame,
+    cells: DataFrame,
+    base: str,
+    sheet: str = reporting.DEFAULT_SHEET,
+) -> DataFrame:
+    """Reports of the companies that searches resolved to, one copy per resolving query.
+
+    Only pages of resolved companies are parsed.
+    """
+    found = resolved.where(F.col("company").isNotNull()).select("query", "company").distinct()
+    wanted = pages.join(found.select("company").distinct(), "company", "left_semi")
+    rep = report_from_pages(spark, wanted, anchors, rules, cells, base, sheet)
+    return found.join(rep, "company").select("query", *REPORT_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +34,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in spark.checkpoint.dir.
 
-    A fallback is set only where the session has none, as in local tests.
+    Jobs write their tables and stream progress below it. Only where the
+    session names none, as in a single-machine run, a new local folder is
+    made and set for the rest of the session.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_path(base: str, name: str) -> str:
