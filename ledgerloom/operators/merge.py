@@ -19,21 +19,18 @@ from ledgerloom.schemas import FACT_COLUMNS, K
 
 
 def with_lines(rows: DataFrame, values_from: Column) -> DataFrame:
-    """Adds ``label``, ``values``, ``occurrence`` and ``is_lead`` to sectioned line rows.
+    """Adds ``label``, ``values`` and ``occurrence`` to sectioned line rows.
 
     ``values_from`` is the cell list a row's label and values come from: its
-    first cell is the label and the rest are values in period order.
-    ``is_lead`` marks the first line of each section on its page.
+    first cell is the label and the rest are values in period order. Rows
+    carry ``is_lead``, true for the first row of their section on the page.
     """
     lined = rows.withColumn("_kept", values_from)
     lined = lined.withColumn("label", F.get(F.col("_kept"), 0)).withColumn(
         "values", F.slice(F.col("_kept"), 2, F.greatest(F.size("_kept") - 1, F.lit(0)))
     ).drop("_kept")
     in_section = Window.partitionBy(*PAGE_KEY, "section_no", "label").orderBy("row_no")
-    first_in_section = F.min("row_no").over(Window.partitionBy(*PAGE_KEY, "section_no"))
-    return lined.withColumn("occurrence", F.row_number().over(in_section).cast("int")).withColumn(
-        "is_lead", F.col("row_no") == first_in_section
-    )
+    return lined.withColumn("occurrence", F.row_number().over(in_section).cast("int"))
 
 
 def with_lead_rank(lines: DataFrame) -> DataFrame:

@@ -21,12 +21,23 @@ MAX_ANCHOR_STATEMENTS = 64
 
 
 
-def anchor_lists(anchors: DataFrame) -> DataFrame:
-    """One row per statement with its anchors as an array, broadcast when small."""
-    lists = anchors.dropDuplicates(["statement", "anchor_no"]).groupBy("statement").agg(
-        F.collect_list(F.struct("anchor_no", "label", "is_footer")).alias("anchor_list")
+def anchor_index(anchors: DataFrame) -> DataFrame:
+    """One row per statement: a map from exact anchor label to its anchors, and the footers.
+
+    Exact anchors are looked up per cell in the map, so finding them costs
+    one lookup per cell rather than one comparison per cell and anchor.
+    The table has one row per statement, a fixed configuration; it is
+    broadcast after a size check.
+    """
+    unique = anchors.dropDuplicates(["statement", "anchor_no"])
+    entry = F.struct("anchor_no", "label", "is_footer")
+    exact = unique.where(~F.col("is_footer")).groupBy("statement", "label").agg(
+        F.collect_list(entry).alias("held")
     )
-    return bounded_broadcast(lists, MAX_ANCHOR_STATEMENTS)
+    exact = exact.groupBy("statement").agg(F.map_from_entries(F.collect_list(F.struct("label", "held"))).alias("exact"))
+    footers = unique.where("is_footer").groupBy("statement").agg(F.collect_list(entry).alias("footers"))
+    index = exact.join(footers, "statement", "full")
+    return bounded_broadcast(index, MAX_ANCHOR_STATEMENTS)
 
 
 def anchor_hits(rows: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -35,10 +46,18 @@ def anchor_hits(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     A row holds an anchor when a stripped cell equals its label exactly, or,
     for the footer, starts with it.
     """
-    joined = rows.join(anchor_lists(anchors), "statement")
-    held = F.filter(
-        F.col("anchor_list"), lambda a: text.holds_label(F.col("cells"), a["label"], a["is_footer"])
+    joined = rows.join(anchor_index(anchors), "statement")
+    stripped = text.strip_all(F.col("cells"))
+    exact = F.flatten(
+        F.filter(
+            F.transform(stripped, lambda c: F.try_element_at(F.col("exact"), c)), lambda h: h.isNotNull()
+        )
+    )
+    footers = F.filter(
+        F.coalesce(F.col("footers"), F.array().cast(joined.schema["footers"].dataType)),
+        lambda f: F.exists(stripped, lambda c: c.startswith(f["label"])),
     )
+    held = F.array_distinct(F.concat(F.coalesce(exact, F.array().cast(joined.schema["footers"].dataType)), footers))
     return joined.select(*PAGE_KEY, "row_no", F.explode(held).alias("a")).select(
         *PAGE_KEY, "row_no", "a.anchor_no", "a.label", "a.is_footer"
     )
@@ -51,27 +70,38 @@ def locate_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def common_anchors(located: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per statement key, the anchors located on every one of its pages.
+def flag_common(located: DataFrame, pages: DataFrame) -> DataFrame:
+    """Adds ``common`` to located anchors: found on every one of the statement key's pages.
 
-    ``located`` comes from :func:`locate_anchors` over the usable pages, and
-    ``pages`` lists those pages (one row each, page key columns).
+    ``pages`` lists the pages (page key columns, one row each). Page rows
+    are merged into the located rows and counted with windows on the
+    statement key, so when both are partitioned by that key no exchange is
+    needed.
     """
-    n_pages = pages.groupBy(*K).agg(F.countDistinct("page_id").alias("n_pages"))
-    found = located.groupBy(*K, "anchor_no", "label", "is_footer").agg(F.countDistinct("page_id").alias("n_found"))
-    return found.join(n_pages, K).where(F.col("n_found") == F.col("n_pages")).drop("n_found", "n_pages")
+    markers = pages.select(
+        *PAGE_KEY,
+        F.lit(None).cast("int").alias("anchor_no"),
+        F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("boolean").alias("is_footer"),
+        F.lit(None).cast("int").alias("row_no"),
+    )
+    both = located.select(*PAGE_KEY, "anchor_no", "label", "is_footer", "row_no").unionByName(markers)
+    n_pages = F.size(F.collect_set("page_id").over(Window.partitionBy(*K)))
+    n_found = F.count("page_id").over(Window.partitionBy(*K, "anchor_no"))
+    flagged = both.withColumn("common", n_found == n_pages)
+    return flagged.where(F.col("anchor_no").isNotNull())
 
 
-def assign_sections(rows: DataFrame, located: DataFrame, common: DataFrame) -> DataFrame:
+def assign_sections(rows: DataFrame, located: DataFrame) -> DataFrame:
     """Adds ``section_no`` to every row and drops rows from the page's footer on.
 
-    The section is the anchor_no of the last common anchor located at or
-    before the row, 0 before the first. The located anchors are merged into
-    the row stream and carried forward with a running ``last`` over the page,
-    which needs no join back to the rows.
+    ``located`` comes from :func:`flag_common`. The section is the anchor_no
+    of the last common anchor located at or before the row (the larger
+    anchor_no when two share a row), 0 before the first. The located anchors
+    are merged into the row stream and carried forward with a running
+    ``last`` over the page, which needs no join back to the rows.
     """
-    cutting = located.join(common.select(*K, "anchor_no"), K + ["anchor_no"], "left_semi")
-    marks = cutting.where(~F.col("is_footer")).select(
+    marks = located.where(F.col("common") & ~F.col("is_footer")).select(
         *PAGE_KEY, "row_no", F.lit(0).alias("marker"), "anchor_no", F.lit(None).cast("int").alias("footer_row")
     )
     footers = located.where("is_footer").select(
@@ -83,8 +113,12 @@ def assign_sections(rows: DataFrame, located: DataFrame, common: DataFrame) -> D
         *PAGE_KEY, "row_no", F.lit(1).alias("marker"), F.lit(None).cast("int").alias("anchor_no"),
         F.lit(None).cast("int").alias("footer_row"), F.struct(*payload).alias("payload"),
     )
-    merged = stream.unionByName(marks.union(footers), allowMissingColumns=True)
-    running = Window.partitionBy(*PAGE_KEY).orderBy("row_no", "marker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = stream.unionByName(marks.unionByName(footers), allowMissingColumns=True)
+    running = (
+        Window.partitionBy(*PAGE_KEY)
+        .orderBy("row_no", "marker", "anchor_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     section = F.coalesce(F.last("anchor_no", ignorenulls=True).over(running), F.lit(0))
     footer = F.min("footer_row").over(Window.partitionBy(*PAGE_KEY))
     out = merged.select(

@@ -25,24 +25,44 @@ from ledgerloom.operators import cleaning, merge, sections
 from ledgerloom.operators import report as reporting
 from ledgerloom.operators.fetch import PAGE_KEY, current_statement_rows, distinct_rows
 from ledgerloom.schemas import K, REPORT_COLUMNS
-from ledgerloom.session import fresh_path
+from ledgerloom.session import checkpoint_dir, fresh_path
 from ledgerloom.sources import html, sinks
 
 
 @dataclass
 class PreparedPages:
-    """The cleaned, sectioned rows of the usable current pages, with their anchors."""
+    """The cleaned, sectioned rows of the usable current pages, with their anchors.
+
+    ``located`` holds the first row of every anchor on every usable page,
+    with ``common`` set for the anchors found on all pages of the key.
+    """
 
     rows: DataFrame
     located: DataFrame
-    common: DataFrame
     pages: DataFrame
 
 
 def usable_page_rows(current: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5) -> DataFrame:
-    """Rows of usable pages, each with its page's header row and periods."""
+    """Rows of usable pages, each with its page's header row and periods.
+
+    A page is usable with at least ``min_rows`` rows holding text and a
+    period header; a page without a header has no periods to name values.
+    """
     usable = cleaning.with_usable(current, min_rows).where("usable").drop("rows_nonempty", "usable")
-    return cleaning.with_page_header(usable, pattern)
+    return cleaning.with_page_header(usable, pattern).where(F.col("header_row").isNotNull())
+
+
+def materialized_current(rows: DataFrame) -> DataFrame:
+    """Current-fetch rows partitioned by statement key, checkpointed once.
+
+    The statement build reads these rows in several branches (anchors,
+    sections, lines); the checkpoint, written below the session's
+    checkpoint folder, keeps its partitioning, so every branch reads it
+    without recomputing the fetch choice or shuffling again, and a lost
+    executor never forces the scan to rerun.
+    """
+    checkpoint_dir(rows.sparkSession)
+    return current_statement_rows(rows).checkpoint(eager=True)
 
 
 def prepare_pages(
@@ -51,18 +71,23 @@ def prepare_pages(
     """Usable current pages cleaned and cut into sections by their common anchors."""
     rows = usable_page_rows(current, pattern, min_rows)
     pages = rows.select(*PAGE_KEY).distinct()
-    located = sections.locate_anchors(rows, anchors)
-    common = sections.common_anchors(located, pages)
+    located = sections.flag_common(sections.locate_anchors(rows, anchors), pages)
     cells = F.col("cells")
     later_header = text.is_period_header(cells, pattern) & (F.col("row_no") != F.col("header_row"))
     cleaned = rows.where(text.has_text(cells) & ~text.has_noise(cells) & ~later_header)
-    sectioned = sections.assign_sections(cleaned, located, common)
-    return PreparedPages(sectioned, located, common, pages)
+    sectioned = sections.assign_sections(cleaned, located)
+    return PreparedPages(sectioned, located, pages)
 
 
 def sectioned_lines(prepared: PreparedPages) -> DataFrame:
-    """Line rows of the prepared pages: the header row left out, labels, values and ranks."""
-    body = prepared.rows.where(F.col("row_no") != F.coalesce(F.col("header_row"), F.lit(-1)))
+    """Line rows of the prepared pages: the header row left out, labels, values and ranks.
+
+    A section's leading row is taken before the header row is left out,
+    so a section that starts with the header has no leading line.
+    """
+    first = F.min("row_no").over(Window.partitionBy(*PAGE_KEY, "section_no"))
+    rows = prepared.rows.withColumn("is_lead", F.col("row_no") == first)
+    body = rows.where(F.col("row_no") != F.col("header_row"))
     lines = merge.with_lines(body, text.compact_keep_blanks(F.col("cells")))
     return merge.with_key_periods(merge.with_lead_rank(lines))
 
@@ -71,7 +96,7 @@ def build_statements_from_rows(
     rows: DataFrame, anchors: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5
 ) -> DataFrame:
     """Merged statements in long form from raw statement rows (default flavour)."""
-    prepared = prepare_pages(current_statement_rows(rows), anchors, pattern, min_rows)
+    prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
     return merge.merge_lines(lines, ["section_no", "label", "occurrence"], fill_absent=True)
 
@@ -80,8 +105,7 @@ def merge_single_page(
     rows: DataFrame, anchors: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5
 ) -> DataFrame:
     """The merged rows of statement keys that have exactly one usable page."""
-    current = current_statement_rows(rows)
-    prepared = prepare_pages(current, anchors, pattern, min_rows)
+    prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
     facts = merge.merge_lines(lines, ["section_no", "label", "occurrence"], fill_absent=True)
     single = prepared.pages.groupBy(*K).agg(F.count("*").alias("n")).where("n = 1").select(*K)
@@ -113,21 +137,25 @@ def outer_page_rows(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 def build_statements_outer_from_rows(
     rows: DataFrame, anchors: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5
 ) -> DataFrame:
-    """Merged statements in long form, outer flavour: positional header, distinct rows, NULL gaps."""
-    current = current_statement_rows(rows)
+    """Merged statements in long form, outer flavour: positional header, distinct rows, NULL gaps.
+
+    Sections are cut by the anchors common to the key's usable pages, as in
+    the default flavour, located on each page's own rows.
+    """
+    current = materialized_current(rows)
     usable = usable_page_rows(current, pattern, min_rows)
     usable_pages = usable.select(*PAGE_KEY).distinct()
-    located_usable = sections.locate_anchors(usable, anchors)
-    common = sections.common_anchors(located_usable, usable_pages)
-    located = sections.locate_anchors(current, anchors)
+    flagged = sections.flag_common(sections.locate_anchors(usable, anchors), usable_pages)
+    common = flagged.where("common").select(*K, "anchor_no").distinct().withColumn("common", F.lit(True))
+    located = sections.locate_anchors(current, anchors).join(common, K + ["anchor_no"], "left")
+    located = located.withColumn("common", F.coalesce(F.col("common"), F.lit(False)))
 
     body, headers = outer_page_rows(current)
-    sectioned = sections.assign_sections(
-        body.select(*PAGE_KEY, "row_no", "cells", "periods"), located, common
-    )
+    sectioned = sections.assign_sections(body.select(*PAGE_KEY, "row_no", "cells", "periods"), located)
     # Header rows sit in the stream only to carry their page's periods to the key.
     header_rows = headers.select(*PAGE_KEY, "row_no", "periods").withColumn("section_no", F.lit(None).cast("int"))
-    lines = merge.with_lines(sectioned, F.col("cells"))
+    first = F.min("row_no").over(Window.partitionBy(*PAGE_KEY, "section_no"))
+    lines = merge.with_lines(sectioned.withColumn("is_lead", F.col("row_no") == first), F.col("cells"))
     lines = merge.with_lead_rank(lines)
     with_periods = merge.with_key_periods(
         lines.unionByName(header_rows, allowMissingColumns=True)
@@ -157,19 +185,20 @@ def locate_page_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
 
 def common_anchor_table(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per statement key, the anchors located on every usable current page."""
-    prepared = prepare_pages(current_statement_rows(rows), anchors)
-    return prepared.common.select(*K, "anchor_no", "label")
+    prepared = prepare_pages(materialized_current(rows), anchors)
+    common = prepared.located.where("common")
+    return common.select(*K, "anchor_no", "label").dropDuplicates(K + ["anchor_no"])
 
 
 def section_table(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """Section of every cleaned row of the usable current pages."""
-    prepared = prepare_pages(current_statement_rows(rows), anchors)
+    prepared = prepare_pages(materialized_current(rows), anchors)
     return prepared.rows.select("page_id", "row_no", "section_no")
 
 
 def order_lines(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """Every merged line (section, label, occurrence) of a statement key with its line_no."""
-    lines = sectioned_lines(prepare_pages(current_statement_rows(rows), anchors))
+    lines = sectioned_lines(prepare_pages(materialized_current(rows), anchors))
     numbered = merge.line_table(lines, ["section_no", "label", "occurrence"])
     return numbered.select(*K, F.col("section_no").cast("int").alias("section_no"), "label", "occurrence", "line_no")
 
