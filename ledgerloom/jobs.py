@@ -459,3 +459,11 @@ def write_report(
 def template_fill_by_position(spark: SparkSession, root: str, sheet: str = report.DEFAULT_SHEET) -> DataFrame:
     """The template filled by column position, stale numbers kept."""
     return report.template_fill_by_position(_saved(spark, root), _rules(spark, root), _cells(spark, root), sheet)
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+COMPANY_FROM_URL_SQL = """
+SELECT page_id, url_company, url_company = company AS matches
+FROM (SELECT page_id, company, split_part(string_split(url, '/')[7], '?', 1) AS url_company FROM statement_pages)
+"""

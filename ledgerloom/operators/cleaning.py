@@ -184,3 +184,122 @@ def value_cells(rows: DataFrame, parse: Callable[[Column], Column]) -> DataFrame
     return cells.select(
         "page_id", "row_no", F.col("pos").cast("int").alias("pos"), raw.alias("raw"), parse(raw).alias("amount")
     )
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+_SPACE_SQL = text.UNICODE_SPACE
+_PERIOD_SQL = "[A-Z][a-z]{2} [0-9]{2}"
+
+#: Distinct extracted rows with their compacted and stripped cells and flags.
+STRIPPED_ROWS_SQL = f"""
+SELECT page_id, company, basis, statement, page_no, fetched_at, row_no, cells,
+  list_filter(list_transform(cells, lambda c: trim(c, '{_SPACE_SQL}')), lambda c: c <> '') AS compacted,
+  list_transform(cells, lambda c: trim(c, '{_SPACE_SQL}')) AS stripped,
+  len(list_filter(cells, lambda c: regexp_full_match(trim(c, '{_SPACE_SQL}'), '{_PERIOD_SQL}'))) > 0 AS is_header
+FROM (SELECT DISTINCT ON (page_id, row_no) * FROM statement_rows)
+"""
+
+#: The first period header row of every page.
+_FIRST_HEADER_SQL = f"""
+SELECT page_id, row_no AS header_row, compacted AS periods
+FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY row_no) AS k
+      FROM ({STRIPPED_ROWS_SQL}) WHERE is_header)
+WHERE k = 1
+"""
+
+COMPACT_CELLS_SQL = f"""
+SELECT page_id, row_no, compacted AS cells, CAST(len(compacted) AS INT) AS n_cells FROM ({STRIPPED_ROWS_SQL})
+"""
+
+DROP_EMPTY_ROWS_SQL = f"SELECT page_id, row_no FROM ({STRIPPED_ROWS_SQL}) WHERE len(compacted) > 0"
+
+DROP_NOISE_ROWS_SQL = f"""
+SELECT page_id, row_no FROM ({STRIPPED_ROWS_SQL})
+WHERE len(list_filter(cells, lambda c: contains(c, '12 mths'))) = 0
+"""
+
+TAG_PERIOD_HEADER_SQL = f"""
+SELECT page_id, row_no, compacted AS periods, CAST(k AS INT) AS header_rank,
+       CASE WHEN k = 1 THEN 'YEAR' END AS label
+FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY row_no) AS k
+      FROM ({STRIPPED_ROWS_SQL}) WHERE is_header)
+"""
+
+KEEP_FIRST_HEADER_SQL = f"""
+SELECT page_id, row_no FROM ({STRIPPED_ROWS_SQL}) r
+WHERE NOT r.is_header OR r.row_no = (SELECT min(row_no) FROM ({STRIPPED_ROWS_SQL}) h WHERE h.page_id = r.page_id AND h.is_header)
+"""
+
+PAD_RAGGED_ROWS_SQL = f"""
+SELECT page_id, row_no, CAST(pos AS INT) AS pos, CAST(width AS INT) AS width, compacted[pos + 1] AS cell
+FROM (SELECT page_id, row_no, compacted, width, unnest(range(width)) AS pos
+      FROM (SELECT *, max(len(compacted)) OVER (PARTITION BY page_id) AS width FROM ({STRIPPED_ROWS_SQL})))
+"""
+
+DEDUPE_ROWS_SQL = f"""
+SELECT page_id, min(row_no) AS row_no, compacted AS cells, CAST(count(*) AS INT) AS copies
+FROM ({STRIPPED_ROWS_SQL}) GROUP BY page_id, compacted
+"""
+
+REALIGN_HEADER_SQL = f"""
+WITH d AS (SELECT page_id, compacted AS cells, min(row_no) AS row_no
+           FROM ({STRIPPED_ROWS_SQL}) WHERE len(compacted) > 0 GROUP BY page_id, compacted),
+s AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY row_no) AS k FROM d)
+SELECT a.page_id, a.cells[1] AS title, list_concat([a.cells[1]], b.cells) AS header
+FROM s a JOIN s b ON a.page_id = b.page_id AND a.k = 1 AND b.k = 2
+"""
+
+PROMOTE_HEADER_SQL = f"""
+WITH r AS (
+  SELECT x.*, h.periods,
+    list_filter(list_transform(x.stripped, lambda c, i: CASE WHEN c <> '' THEN i END), lambda i: i IS NOT NULL) AS idx
+  FROM ({STRIPPED_ROWS_SQL}) x JOIN ({_FIRST_HEADER_SQL}) h ON x.page_id = h.page_id
+  WHERE x.row_no > h.header_row AND NOT x.is_header),
+k AS (SELECT page_id, row_no, periods, stripped[list_min(idx):list_max(idx)] AS kept FROM r WHERE len(idx) > 0),
+e AS (SELECT page_id, row_no, periods, kept, unnest(range(len(periods))) AS i FROM k)
+SELECT page_id, row_no, kept[1] AS label, CAST(i AS INT) AS period_no, periods[i + 1] AS period,
+       nullif(kept[i + 2], '') AS value
+FROM e
+"""
+
+DROP_PERIOD_LABEL_ROWS_SQL = f"""
+SELECT r.page_id, r.row_no FROM ({STRIPPED_ROWS_SQL}) r LEFT JOIN ({_FIRST_HEADER_SQL}) h ON r.page_id = h.page_id
+WHERE h.periods IS NULL OR len(r.compacted) = 0 OR r.compacted[1] <> h.periods[1]
+"""
+
+USABLE_PAGES_SQL = f"""
+SELECT page_id, min(company) AS company, min(basis) AS basis, min(statement) AS statement,
+       min(page_no) AS page_no, CAST(count(*) FILTER (WHERE len(compacted) > 0) AS INT) AS rows_nonempty,
+       count(*) FILTER (WHERE len(compacted) > 0) >= 5 AS usable
+FROM ({STRIPPED_ROWS_SQL}) GROUP BY page_id
+"""
+
+_NUMBER_SQL = r"-?[0-9]+(\.[0-9]+)?"
+
+_VALUE_CELLS_SQL = f"""
+SELECT page_id, row_no, CAST(pos AS INT) AS pos, trim(cells[pos + 1], '{_SPACE_SQL}') AS raw
+FROM (SELECT page_id, row_no, cells, unnest(range(1, len(cells))) AS pos FROM ({STRIPPED_ROWS_SQL}))
+"""
+
+PARSE_AMOUNTS_SQL = f"""
+SELECT page_id, row_no, pos, raw,
+  CASE WHEN regexp_full_match(replace(raw, ',', ''), '{_NUMBER_SQL}')
+       THEN TRY_CAST(replace(raw, ',', '') AS DECIMAL(20,4)) END AS amount
+FROM ({_VALUE_CELLS_SQL})
+"""
+
+COERCE_AMOUNTS_SQL = f"""
+SELECT page_id, row_no, pos, raw,
+  CASE WHEN regexp_full_match(raw, '{_NUMBER_SQL}') THEN TRY_CAST(raw AS DECIMAL(20,4)) END AS amount
+FROM ({_VALUE_CELLS_SQL})
+"""
+
+LOCATE_ANCHORS_SQL = f"""
+WITH c AS (SELECT page_id, statement, row_no, unnest(stripped) AS cell FROM ({STRIPPED_ROWS_SQL})),
+a AS (SELECT DISTINCT statement, anchor_no, label, is_footer FROM anchors)
+SELECT c.page_id, a.anchor_no, min(a.label) AS label, CAST(min(c.row_no) AS INT) AS row_no
+FROM c JOIN a ON a.statement = c.statement
+  AND ((NOT a.is_footer AND c.cell = a.label) OR (a.is_footer AND starts_with(c.cell, a.label)))
+GROUP BY c.page_id, a.anchor_no
+"""

@@ -63,3 +63,26 @@ def scan_statement_pages(pages: DataFrame, statements: list[str] | None = None)
     listed = pages.where(F.col("statement").isin(wanted))
     cols = ["page_id", "company", "basis", "statement", "page_no", "url", "fetched_at", "html"]
     return keep_current(listed).select(*cols)
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+_CURRENT_PAGE_IDS_SQL = """
+SELECT page_id FROM (
+  SELECT page_id, row_number() OVER (
+    PARTITION BY company, basis, statement, page_no ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM (SELECT DISTINCT page_id, company, basis, statement, page_no, fetched_at FROM {table}))
+WHERE rn = 1
+"""
+
+LATEST_PAGE_FETCH_SQL = f"""
+SELECT DISTINCT ON (page_id, row_no) page_id, company, basis, statement, page_no, fetched_at, row_no, cells
+FROM statement_rows WHERE page_id IN ({_CURRENT_PAGE_IDS_SQL.format(table="statement_rows")})
+"""
+
+SCAN_STATEMENT_PAGES_SQL = f"""
+SELECT page_id, company, basis, statement, page_no, url, fetched_at, html
+FROM statement_pages
+WHERE statement IN ('balance_sheet', 'profit_loss', 'cash_flow', 'ratios')
+  AND page_id IN ({_CURRENT_PAGE_IDS_SQL.format(table="statement_pages")})
+"""

@@ -191,3 +191,105 @@ def stack_statements(facts: DataFrame) -> DataFrame:
         (F.col("offset") + F.col("_rank")).cast("int").alias("seq"),
         "label", "line_no", "period_no", "raw", "amount",
     )
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+#: Statement order as a SQL expression over ``statement``.
+_STATEMENT_ORDER_SQL = (
+    "CASE statement WHEN 'balance_sheet' THEN 1 WHEN 'profit_loss' THEN 2 "
+    "WHEN 'cash_flow' THEN 3 WHEN 'ratios' THEN 4 END"
+)
+
+LAST_MATCHING_LINE_SQL = f"""
+SELECT company, basis, period, label, statement, line_no, amount
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY company, basis, period, label
+    ORDER BY {_STATEMENT_ORDER_SQL} DESC, line_no DESC) AS rn
+  FROM saved_facts WHERE period IS NOT NULL)
+WHERE rn = 1
+"""
+
+MAP_DIRECT_METRICS_SQL = f"""
+SELECT l.company, l.basis, l.period, r.metric, CAST(l.amount AS DECIMAL(38,4)) AS amount
+FROM ({LAST_MATCHING_LINE_SQL}) l
+JOIN (SELECT DISTINCT metric, source_label FROM metric_rules WHERE kind = 'direct') r
+  ON l.label = r.source_label
+"""
+
+DERIVE_METRICS_SQL = """
+SELECT f.company, f.basis, f.period, r.metric,
+       CAST(sum(r.sign * coalesce(f.amount, 0)) AS DECIMAL(38,4)) AS amount
+FROM saved_facts f
+JOIN (SELECT DISTINCT metric, source_label, sign FROM metric_rules WHERE kind = 'derived') r
+  ON f.label = r.source_label
+WHERE f.period IS NOT NULL
+GROUP BY f.company, f.basis, f.period, r.metric
+"""
+
+STANDARD_METRICS_SQL = f"""
+SELECT *, 'direct' AS kind FROM ({MAP_DIRECT_METRICS_SQL})
+UNION ALL
+SELECT *, 'derived' AS kind FROM ({DERIVE_METRICS_SQL})
+"""
+
+PRESENT_FORMULA_TERMS_SQL = """
+SELECT DISTINCT f.company, f.basis, r.metric, r.source_label, r.sign
+FROM (SELECT DISTINCT company, basis, label FROM saved_facts WHERE period IS NOT NULL) f
+JOIN (SELECT DISTINCT metric, source_label, sign FROM metric_rules WHERE kind = 'derived') r
+  ON f.label = r.source_label
+"""
+
+SUM_LINES_SQL = """
+SELECT company, basis, period, CAST(sum(amount) AS DECIMAL(38,4)) AS total
+FROM saved_facts
+WHERE period IS NOT NULL AND label IN (
+  'Cost Of Materials Consumed', 'Purchase Of Stock-In Trade',
+  'Changes In Inventories Of FG,WIP And Stock-In Trade')
+GROUP BY company, basis, period
+"""
+
+SUBTRACT_LINES_SQL = """
+SELECT company, basis, period,
+       CAST(sum(CASE WHEN label = 'Total Current Liabilities' THEN coalesce(amount, 0) ELSE 0 END)
+          - sum(CASE WHEN label = 'Trade Payables' THEN coalesce(amount, 0) ELSE 0 END) AS DECIMAL(38,4)) AS result
+FROM saved_facts
+WHERE period IS NOT NULL AND label IN ('Total Current Liabilities', 'Trade Payables')
+GROUP BY company, basis, period
+"""
+
+NUMBER_REPORT_PERIODS_SQL = """
+SELECT company, basis, period, CAST(first_no AS INT) AS first_no,
+       CAST(row_number() OVER (PARTITION BY company, basis ORDER BY first_no, period) - 1 AS INT) AS period_no
+FROM (SELECT company, basis, period, min(period_no) AS first_no
+      FROM saved_facts WHERE period IS NOT NULL GROUP BY company, basis, period)
+"""
+
+MISSING_METRIC_TERMS_SQL = """
+WITH cp AS (SELECT DISTINCT company, basis, period FROM saved_facts WHERE period IS NOT NULL),
+rep AS (SELECT DISTINCT company, basis, period, label FROM saved_facts
+        WHERE period IS NOT NULL AND amount IS NOT NULL),
+r AS (SELECT DISTINCT metric, source_label FROM metric_rules)
+SELECT cp.company, cp.basis, cp.period, r.metric, r.source_label
+FROM cp CROSS JOIN r
+LEFT JOIN rep ON rep.company = cp.company AND rep.basis = cp.basis AND rep.period = cp.period
+             AND rep.label = r.source_label
+WHERE rep.label IS NULL
+"""
+
+PIVOT_PERIODS_SQL = f"""
+SELECT m.company, m.basis, m.metric,
+  {", ".join(f"CAST(max(CASE WHEN p.period_no = {i} THEN m.amount END) AS DECIMAL(38,4)) AS p{i}" for i in range(10))}
+FROM ({STANDARD_METRICS_SQL}) m
+JOIN ({NUMBER_REPORT_PERIODS_SQL}) p USING (company, basis, period)
+GROUP BY m.company, m.basis, m.metric
+"""
+
+STACK_STATEMENTS_SQL = f"""
+SELECT company, basis, statement, CAST({_STATEMENT_ORDER_SQL} AS INT) AS stmt_order,
+       CAST(row_number() OVER (PARTITION BY company, basis
+            ORDER BY {_STATEMENT_ORDER_SQL}, line_no, period_no NULLS FIRST) AS INT) AS seq,
+       label, line_no, period_no, raw, amount
+FROM saved_facts
+"""

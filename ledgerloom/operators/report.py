@@ -177,3 +177,90 @@ def template_fill_by_position(
         "company", "basis", "sheet", "row_no", "col_no", "label", "cell_type",
         value.alias("value"), F.col("amount").isNull().alias("stale"),
     )
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+_SPACE_SQL = text.UNICODE_SPACE
+
+RESET_TEMPLATE_VALUES_SQL = """
+SELECT sheet, row_no, col_no, cell_type, CASE WHEN cell_type = 'float' THEN '0' ELSE value END AS value
+FROM template_cells
+"""
+
+CLEAN_TEMPLATE_LABELS_SQL = f"""
+SELECT sheet, row_no, trim(value, '{_SPACE_SQL}') AS label
+FROM template_cells
+WHERE col_no = 1 AND cell_type = 'text' AND trim(value, '{_SPACE_SQL}') <> ''
+"""
+
+_BOUNDS_SQL = f"""
+SELECT sheet,
+  min(row_no) FILTER (WHERE label = 'Balance Sheet') AS b1,
+  min(row_no) FILTER (WHERE label = 'Income Statement') AS b2,
+  min(row_no) FILTER (WHERE label = 'Statement of Cash Flows') AS b3,
+  min(row_no) FILTER (WHERE label = 'Shares Outstanding') AS b4
+FROM ({CLEAN_TEMPLATE_LABELS_SQL}) GROUP BY sheet
+"""
+
+SLICE_TEMPLATE_SQL = f"""
+SELECT * FROM (
+  SELECT l.sheet, l.row_no,
+    CASE WHEN l.row_no BETWEEN b.b1 AND b.b2 THEN 1
+         WHEN l.row_no BETWEEN b.b2 AND b.b3 THEN 2
+         WHEN l.row_no BETWEEN b.b3 AND b.b4 THEN 3 END AS part,
+    l.label
+  FROM ({CLEAN_TEMPLATE_LABELS_SQL}) l JOIN ({_BOUNDS_SQL}) b USING (sheet))
+WHERE part IS NOT NULL
+"""
+
+CHECK_TEMPLATE_BOUNDS_SQL = f"""
+WITH l AS ({CLEAN_TEMPLATE_LABELS_SQL}),
+s AS (SELECT DISTINCT sheet FROM template_cells),
+b AS (SELECT * FROM (VALUES ('Balance Sheet'), ('Income Statement'), ('Statement of Cash Flows'),
+                             ('Shares Outstanding')) t(bound))
+SELECT s.sheet, b.bound, min(l.row_no) AS row_no, min(l.row_no) IS NOT NULL AS found,
+       CAST(count(l.row_no) AS INT) AS rows
+FROM s CROSS JOIN b LEFT JOIN l ON l.sheet = s.sheet AND l.label = b.bound
+GROUP BY s.sheet, b.bound
+"""
+
+_FILLED_SQL = f"""
+WITH periods AS ({M.NUMBER_REPORT_PERIODS_SQL}),
+metrics AS ({M.STANDARD_METRICS_SQL}),
+labels AS (SELECT * FROM ({CLEAN_TEMPLATE_LABELS_SQL}) WHERE sheet = 'standard'),
+bounds AS (SELECT * FROM ({_BOUNDS_SQL}) WHERE sheet = 'standard'),
+layout AS (SELECT l.row_no, l.label FROM labels l, bounds b WHERE l.row_no BETWEEN b.b1 AND b.b4),
+c3 AS (SELECT row_no, cell_type, value FROM template_cells WHERE sheet = 'standard' AND col_no = 3),
+names AS (SELECT DISTINCT metric FROM metric_rules)
+SELECT p.company, p.basis, p.period, p.period_no, t.row_no, t.label,
+  n.metric IS NOT NULL AS is_metric, m.metric IS NOT NULL AS has_value, m.amount AS value,
+  c3.cell_type, c3.value AS text_value,
+  t.label IN ('Balance Sheet', 'Income Statement', 'Statement of Cash Flows', 'Shares Outstanding') AS is_bound
+FROM periods p CROSS JOIN layout t
+LEFT JOIN c3 ON c3.row_no = t.row_no
+LEFT JOIN names n ON n.metric = t.label
+LEFT JOIN metrics m ON m.company = p.company AND m.basis = p.basis AND m.period = p.period AND m.metric = t.label
+"""
+
+FILL_TEMPLATE_SQL = f"""
+SELECT company, basis, period, period_no, row_no, label, is_metric AND has_value AS matched,
+  CAST(CASE WHEN is_metric THEN value WHEN cell_type = 'float' THEN 0 END AS DECIMAL(38,4)) AS amount
+FROM ({_FILLED_SQL})
+"""
+
+FILL_MISSING_AMOUNTS_SQL = f"""
+SELECT company, basis, period, period_no, row_no, label, is_metric AND has_value AS matched,
+  CAST(CASE WHEN is_metric THEN coalesce(value, 0)
+            WHEN cell_type = 'float' THEN 0
+            WHEN is_bound OR cell_type = 'text' THEN NULL
+            ELSE 0 END AS DECIMAL(38,4)) AS amount
+FROM ({_FILLED_SQL})
+"""
+
+BUILD_REPORT_SQL = f"""
+SELECT company, basis, period, period_no, row_no, label,
+  CASE WHEN NOT is_metric AND cell_type IN ('text', 'int', 'formula') THEN text_value END AS raw,
+  CAST(CASE WHEN is_metric THEN coalesce(value, 0) WHEN cell_type = 'float' THEN 0 END AS DECIMAL(38,4)) AS amount
+FROM ({_FILLED_SQL})
+"""

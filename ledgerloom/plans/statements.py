@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning, merge, sections
 from ledgerloom.operators import report as reporting
+from ledgerloom.operators import fetch as fetching
 from ledgerloom.operators.fetch import PAGE_KEY, current_statement_rows, distinct_rows
 from ledgerloom.schemas import K, REPORT_COLUMNS
 from ledgerloom.session import checkpoint_dir, fresh_path
@@ -305,3 +306,19 @@ def report_from_search(
     wanted = pages.join(found.select("company").distinct(), "company", "left_semi")
     rep = report_from_pages(spark, wanted, anchors, rules, cells, base, sheet)
     return found.join(rep, "company").select("query", *REPORT_COLUMNS)
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+STATEMENT_COVERAGE_SQL = f"""
+WITH cur AS ({fetching.LATEST_PAGE_FETCH_SQL}),
+r AS (SELECT * FROM ({cleaning.STRIPPED_ROWS_SQL}) WHERE page_id IN (SELECT page_id FROM cur)),
+p AS (SELECT company, basis, statement, page_no, page_id,
+        count(*) FILTER (WHERE len(compacted) > 0) >= 5 AND bool_or(is_header) AS good,
+        flatten(list(compacted) FILTER (WHERE is_header)) AS periods
+      FROM r GROUP BY company, basis, statement, page_no, page_id)
+SELECT company, basis, statement, CAST(count(DISTINCT page_no) AS INT) AS pages,
+  CAST(count(*) FILTER (WHERE good) AS INT) AS usable_pages,
+  CAST(coalesce(len(list_distinct(flatten(list(periods) FILTER (WHERE good)))), 0) AS INT) AS periods
+FROM p GROUP BY company, basis, statement
+"""

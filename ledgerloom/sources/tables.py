@@ -48,3 +48,24 @@ def scan_template(template_cells: DataFrame, sheet: str | None = None) -> DataFr
         first = template_cells.agg(F.min("sheet").alias("first_sheet"))
         return template_cells.join(F.broadcast(first), F.col("sheet") == F.col("first_sheet"), "left_semi")
     return template_cells.where(F.col("sheet") == sheet)
+
+
+# -- SQL statements of the same results, over the stored tables as views -----------------
+
+_FACT_LIST = ", ".join(FACT_COLUMNS)
+
+SCAN_STATEMENTS_SQL = f"""
+SELECT {_FACT_LIST} FROM saved_facts
+WHERE statement IN ('balance_sheet', 'profit_loss', 'cash_flow', 'ratios')
+"""
+
+FIRST_STATEMENTS_SQL = f"""
+SELECT {_FACT_LIST} FROM saved_facts WHERE statement IN ('balance_sheet', 'profit_loss')
+"""
+
+SELECT_BASIS_SQL = f"SELECT {_FACT_LIST}, saved_at FROM saved_facts WHERE basis = 'standalone'"
+
+SCAN_TEMPLATE_SQL = """
+SELECT sheet, row_no, col_no, cell_type, value FROM template_cells
+WHERE sheet = (SELECT min(sheet) FROM template_cells)
+"""
