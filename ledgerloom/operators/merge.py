@@ -43,28 +43,32 @@ def with_lead_rank(lines: DataFrame) -> DataFrame:
     return ranked.withColumn("lead_rank", lead).drop("_page_rank")
 
 
-def with_key_periods(rows: DataFrame) -> DataFrame:
-    """Adds ``key_periods``: the key's periods, each once, in (page_no, position) order.
-
-    Every row carries its page's header ``periods``; the window gathers the
-    (at most a few) distinct page headers of the key. Each element holds the
-    period text, the page that supplies it and its position on that page.
+def key_periods(headers: DataFrame) -> DataFrame:
+    """One row per statement key: its periods, each once, in (page_no, position) order.
+
+    ``headers`` has one row per page with the statement key, ``page_no`` and
+    the page's header ``periods``. The periods are gathered per key with one
+    grouped aggregation over these few rows, so the array work runs once per
+    key rather than once per line. Each element holds the period text, the
+    page that supplies it and its position on that page; a period on two
+    pages is supplied by the lower page_no.
     """
-    headers = F.array_sort(
-        F.collect_set(F.when(F.col("periods").isNotNull(), F.struct("page_no", "periods"))).over(Window.partitionBy(*K))
+    per_key = headers.where(F.col("periods").isNotNull()).groupBy(*K).agg(
+        F.array_sort(F.collect_set(F.struct("page_no", "periods"))).alias("_headers")
     )
     flat = F.flatten(
         F.transform(
-            headers,
+            F.col("_headers"),
             lambda h: F.transform(
                 h["periods"],
                 lambda p, i: F.struct(p.alias("period"), h["page_no"].alias("page_no"), i.alias("pos")),
             ),
         )
     )
-    names = F.transform(flat, lambda x: x["period"])
-    unique = F.filter(flat, lambda x, i: F.array_position(names, x["period"]) == i + 1)
-    return rows.withColumn("key_periods", unique)
+    with_flat = per_key.select(*K, flat.alias("_flat"))
+    names = F.transform(F.col("_flat"), lambda x: x["period"])
+    unique = F.filter(F.col("_flat"), lambda x, i: F.array_position(names, x["period"]) == i + 1)
+    return with_flat.select(*K, unique.alias("key_periods"))
 
 
 def line_table(lines: DataFrame, line_key: list[str]) -> DataFrame:
@@ -80,39 +84,47 @@ def line_table(lines: DataFrame, line_key: list[str]) -> DataFrame:
         *section_agg,
         F.min("lead_rank").alias("lead_rank"),
         F.array_sort(F.collect_list(F.struct("page_no", "section_no", "row_no", "values"))).alias("entries"),
-        F.first("key_periods").alias("key_periods"),
         F.max(F.size("values")).alias("n_values"),
     )
     ordering = Window.partitionBy(*K).orderBy("section_no", "lead_rank", "label", "occurrence")
     return per_line.withColumn("line_no", F.row_number().over(ordering).cast("int"))
 
 
-def merge_lines(lines: DataFrame, line_key: list[str], fill_absent: bool) -> DataFrame:
+def merge_lines(lines: DataFrame, periods: DataFrame, line_key: list[str], fill_absent: bool) -> DataFrame:
     """Merged statement rows: every line of a key across the key's periods.
 
-    ``lines`` carries ``key_periods`` and, per page appearance of a line,
-    ``page_no``, ``values``, ``section_no``, ``row_no`` and ``lead_rank``.
-    A period takes the line's value from the page supplying the period. Where
-    the line is absent from that page, the value is zero with ``filled`` set
-    when ``fill_absent``, else NULL. A line without values on any page is a
-    heading and gives one row with NULL period.
+    ``lines`` carries, per page appearance of a line, ``page_no``,
+    ``values``, ``section_no``, ``row_no`` and ``lead_rank``; ``periods`` is
+    :func:`key_periods`. Both are keyed by the statement key, so the join
+    between them needs no exchange when the rows were partitioned by that
+    key. A period takes the line's value from the page supplying the period.
+    Where the line is absent from that page, the value is zero with
+    ``filled`` set when ``fill_absent``, else NULL. A line without values on
+    any page is a heading and gives one row with NULL period.
     """
-    per_line = line_table(lines, line_key)
+    per_line = line_table(lines, line_key).join(periods, K, "left")
 
     heading = F.col("n_values") == 0
-    slots = F.when(heading, F.array(F.lit(None).cast(per_line.schema["key_periods"].dataType.elementType))).otherwise(
+    slot_type = periods.schema["key_periods"].dataType
+    slots = F.when(heading | F.col("key_periods").isNull(), F.array(F.lit(None).cast(slot_type.elementType))).otherwise(
         F.col("key_periods")
     )
     exploded = per_line.select(
         *K, "section_no", "label", "occurrence", "line_no", "entries", heading.alias("heading"),
         F.posexplode_outer(slots).alias("period_no", "slot"),
     )
+    # The line's entry on the page that supplies the period, looked up once per output row.
     entry = F.get(F.filter(F.col("entries"), lambda e: e["page_no"] == F.col("slot.page_no")), 0)
-    cell = F.nullif(F.get(entry["values"], F.col("slot.pos")), F.lit(""))
-    absent = entry.isNull()
+    with_entry = exploded.select(
+        *K, "section_no", "label", "occurrence", "line_no", "heading", "period_no", "slot",
+        entry.isNull().alias("absent"),
+        F.nullif(F.get(entry["values"], F.col("slot.pos")), F.lit("")).alias("cell"),
+    )
+    absent = F.col("absent")
+    cell = F.col("cell")
     zero = F.lit(0).cast("decimal(20,4)")
     amount = F.when(absent, zero if fill_absent else F.lit(None).cast("decimal(20,4)")).otherwise(text.parse_amount(cell))
-    out = exploded.select(
+    out = with_entry.select(
         *K,
         F.col("section_no").cast("int").alias("section_no"),
         "label",

@@ -16,8 +16,9 @@ from ledgerloom.operators.fetch import PAGE_KEY
 from ledgerloom.schemas import K
 from ledgerloom.session import bounded_broadcast
 
-#: Upper bound on the anchor configuration: statements with their anchor lists.
-MAX_ANCHOR_STATEMENTS = 64
+#: Upper bound on the anchor configuration rows; the index built from them,
+#: one row per statement, is no larger.
+MAX_ANCHOR_ROWS = 10_000
 
 
 
@@ -37,7 +38,7 @@ def anchor_index(anchors: DataFrame) -> DataFrame:
     exact = exact.groupBy("statement").agg(F.map_from_entries(F.collect_list(F.struct("label", "held"))).alias("exact"))
     footers = unique.where("is_footer").groupBy("statement").agg(F.collect_list(entry).alias("footers"))
     index = exact.join(footers, "statement", "full")
-    return bounded_broadcast(index, MAX_ANCHOR_STATEMENTS)
+    return bounded_broadcast(index, MAX_ANCHOR_ROWS, source=anchors)
 
 
 def anchor_hits(rows: DataFrame, anchors: DataFrame) -> DataFrame:

@@ -90,7 +90,13 @@ def sectioned_lines(prepared: PreparedPages) -> DataFrame:
     rows = prepared.rows.withColumn("is_lead", F.col("row_no") == first)
     body = rows.where(F.col("row_no") != F.col("header_row"))
     lines = merge.with_lines(body, text.compact_keep_blanks(F.col("cells")))
-    return merge.with_key_periods(merge.with_lead_rank(lines))
+    return merge.with_lead_rank(lines)
+
+
+def line_periods(lines: DataFrame) -> DataFrame:
+    """The periods of every statement key, from the header periods its line rows carry."""
+    pages = lines.select(*K, "page_no", "periods").dropDuplicates([*K, "page_no"])
+    return merge.key_periods(pages)
 
 
 def build_statements_from_rows(
@@ -99,7 +105,7 @@ def build_statements_from_rows(
     """Merged statements in long form from raw statement rows (default flavour)."""
     prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
-    return merge.merge_lines(lines, ["section_no", "label", "occurrence"], fill_absent=True)
+    return merge.merge_lines(lines, line_periods(lines), ["section_no", "label", "occurrence"], fill_absent=True)
 
 
 def merge_single_page(
@@ -108,7 +114,7 @@ def merge_single_page(
     """The merged rows of statement keys that have exactly one usable page."""
     prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
-    facts = merge.merge_lines(lines, ["section_no", "label", "occurrence"], fill_absent=True)
+    facts = merge.merge_lines(lines, line_periods(lines), ["section_no", "label", "occurrence"], fill_absent=True)
     single = prepared.pages.groupBy(*K).agg(F.count("*").alias("n")).where("n = 1").select(*K)
     return facts.join(single, K, "left_semi")
 
@@ -153,15 +159,11 @@ def build_statements_outer_from_rows(
 
     body, headers = outer_page_rows(current)
     sectioned = sections.assign_sections(body.select(*PAGE_KEY, "row_no", "cells", "periods"), located)
-    # Header rows sit in the stream only to carry their page's periods to the key.
-    header_rows = headers.select(*PAGE_KEY, "row_no", "periods").withColumn("section_no", F.lit(None).cast("int"))
     first = F.min("row_no").over(Window.partitionBy(*PAGE_KEY, "section_no"))
     lines = merge.with_lines(sectioned.withColumn("is_lead", F.col("row_no") == first), F.col("cells"))
     lines = merge.with_lead_rank(lines)
-    with_periods = merge.with_key_periods(
-        lines.unionByName(header_rows, allowMissingColumns=True)
-    ).where(F.col("label").isNotNull())
-    return merge.merge_lines(with_periods, ["label", "occurrence"], fill_absent=False)
+    periods = merge.key_periods(headers.select(*K, "page_no", "periods"))
+    return merge.merge_lines(lines, periods, ["label", "occurrence"], fill_absent=False)
 
 
 def statement_history_wide(facts: DataFrame, width: int = 10) -> DataFrame:

@@ -53,11 +53,15 @@ def fresh_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, source: DataFrame | None = None) -> DataFrame:
     """Broadcast a configuration table after checking it has at most `max_rows` rows.
 
+    ``source``, when given, is the stored table ``df`` is derived from with
+    no more rows than it; counting the source rather than ``df`` keeps the
+    check to one scan of a small file instead of running ``df``'s plan twice.
     A larger table is returned without the hint, so the planner falls back
     to a shuffle join sized from runtime statistics.
     """
-    n = df.limit(max_rows + 1).count()
+    measured = df if source is None else source
+    n = measured.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
