@@ -102,19 +102,19 @@ def assign_sections(rows: DataFrame, located: DataFrame) -> DataFrame:
     are merged into the row stream and carried forward with a running
     ``last`` over the page, which needs no join back to the rows.
     """
-    marks = located.where(F.col("common") & ~F.col("is_footer")).select(
-        *PAGE_KEY, "row_no", F.lit(0).alias("marker"), "anchor_no", F.lit(None).cast("int").alias("footer_row")
-    )
-    footers = located.where("is_footer").select(
-        *PAGE_KEY, "row_no", F.lit(0).alias("marker"), F.lit(None).cast("int").alias("anchor_no"),
-        F.col("row_no").alias("footer_row"),
+    # Section marks and footer rows in one pass over the located anchors.
+    is_mark = F.col("common") & ~F.col("is_footer")
+    marks = located.where(is_mark | F.col("is_footer")).select(
+        *PAGE_KEY, "row_no", F.lit(0).alias("marker"),
+        F.when(is_mark, F.col("anchor_no")).cast("int").alias("anchor_no"),
+        F.when(F.col("is_footer"), F.col("row_no")).cast("int").alias("footer_row"),
     )
     payload = [c for c in rows.columns if c not in PAGE_KEY and c != "row_no"]
     stream = rows.select(
         *PAGE_KEY, "row_no", F.lit(1).alias("marker"), F.lit(None).cast("int").alias("anchor_no"),
         F.lit(None).cast("int").alias("footer_row"), F.struct(*payload).alias("payload"),
     )
-    merged = stream.unionByName(marks.unionByName(footers), allowMissingColumns=True)
+    merged = stream.unionByName(marks, allowMissingColumns=True)
     running = (
         Window.partitionBy(*PAGE_KEY)
         .orderBy("row_no", "marker", "anchor_no")
