@@ -36,11 +36,13 @@ class PreparedPages:
 
     ``located`` holds the first row of every anchor on every usable page,
     with ``common`` set for the anchors found on all pages of the key.
+    ``headers`` has one row per usable page: its page key and header periods.
     """
 
     rows: DataFrame
     located: DataFrame
     pages: DataFrame
+    headers: DataFrame
 
 
 def usable_page_rows(current: DataFrame, pattern: str = text.PERIOD_PATTERN, min_rows: int = 5) -> DataFrame:
@@ -71,13 +73,15 @@ def prepare_pages(
 ) -> PreparedPages:
     """Usable current pages cleaned and cut into sections by their common anchors."""
     rows = usable_page_rows(current, pattern, min_rows)
-    pages = rows.select(*PAGE_KEY).distinct()
+    # Every usable page has exactly one first header row, so these rows list the pages.
+    headers = rows.where(F.col("row_no") == F.col("header_row")).select(*PAGE_KEY, "periods")
+    pages = headers.select(*PAGE_KEY)
     located = sections.flag_common(sections.locate_anchors(rows, anchors), pages)
     cells = F.col("cells")
     later_header = text.is_period_header(cells, pattern) & (F.col("row_no") != F.col("header_row"))
     cleaned = rows.where(text.has_text(cells) & ~text.has_noise(cells) & ~later_header)
     sectioned = sections.assign_sections(cleaned, located)
-    return PreparedPages(sectioned, located, pages)
+    return PreparedPages(sectioned, located, pages, headers)
 
 
 def sectioned_lines(prepared: PreparedPages) -> DataFrame:
@@ -93,10 +97,9 @@ def sectioned_lines(prepared: PreparedPages) -> DataFrame:
     return merge.with_lead_rank(lines)
 
 
-def line_periods(lines: DataFrame) -> DataFrame:
-    """The periods of every statement key, from the header periods its line rows carry."""
-    pages = lines.select(*K, "page_no", "periods").dropDuplicates([*K, "page_no"])
-    return merge.key_periods(pages)
+def line_periods(prepared: PreparedPages) -> DataFrame:
+    """The periods of every statement key: the union of its usable pages' header periods."""
+    return merge.key_periods(prepared.headers.select(*K, "page_no", "periods"))
 
 
 def build_statements_from_rows(
@@ -105,7 +108,7 @@ def build_statements_from_rows(
     """Merged statements in long form from raw statement rows (default flavour)."""
     prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
-    return merge.merge_lines(lines, line_periods(lines), ["section_no", "label", "occurrence"], fill_absent=True)
+    return merge.merge_lines(lines, line_periods(prepared), ["section_no", "label", "occurrence"], fill_absent=True)
 
 
 def merge_single_page(
@@ -114,7 +117,7 @@ def merge_single_page(
     """The merged rows of statement keys that have exactly one usable page."""
     prepared = prepare_pages(materialized_current(rows), anchors, pattern, min_rows)
     lines = sectioned_lines(prepared)
-    facts = merge.merge_lines(lines, line_periods(lines), ["section_no", "label", "occurrence"], fill_absent=True)
+    facts = merge.merge_lines(lines, line_periods(prepared), ["section_no", "label", "occurrence"], fill_absent=True)
     single = prepared.pages.groupBy(*K).agg(F.count("*").alias("n")).where("n = 1").select(*K)
     return facts.join(single, K, "left_semi")
 
