@@ -367,6 +367,13 @@ def pivot_periods(spark: SparkSession, root: str) -> DataFrame:
     return metrics.pivot_periods(values, metrics.company_periods(saved))
 
 
+def metric_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of every standard metric per company and basis."""
+    saved = _saved(spark, root)
+    values = metrics.standard_metrics(saved, _rules(spark, root))
+    return metrics.metric_growth(values, metrics.company_periods(saved))
+
+
 def stack_statements(spark: SparkSession, root: str) -> DataFrame:
     """All saved rows of each company in statement order, numbered."""
     return metrics.stack_statements(_saved(spark, root))

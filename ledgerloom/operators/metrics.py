@@ -128,6 +128,37 @@ def company_periods(facts: DataFrame) -> DataFrame:
     )
 
 
+def metric_growth(metrics: DataFrame, periods: DataFrame) -> DataFrame:
+    """Year-over-year change of every standard metric per company and basis.
+
+    ``metrics`` comes from :func:`standard_metrics` and ``periods`` from
+    :func:`company_periods`. The prior value is the metric in the next older
+    report period (period_no + 1) of the same company and basis; it is NULL
+    when that period lacks the metric, so a gap never compares two years
+    apart. ``change_ratio`` is the change over the prior value's magnitude,
+    NULL when the prior is NULL or zero. A window per company, basis and
+    metric holds one row per report period, a bounded group.
+    """
+    numbered = metrics.join(periods, CP).select("company", "basis", "metric", "period_no", "period", "amount")
+    by_metric = Window.partitionBy("company", "basis", "metric").orderBy("period_no")
+    next_no = F.lead("period_no").over(by_metric)
+    adjacent = next_no == F.col("period_no") + 1
+    with_prior = numbered.select(
+        "*",
+        F.when(adjacent, F.lead("period").over(by_metric)).alias("prior_period"),
+        F.when(adjacent, F.lead("amount").over(by_metric)).alias("prior_amount"),
+    )
+    change = (F.col("amount") - F.col("prior_amount")).cast(TOTAL)
+    ratio = F.when(
+        F.col("prior_amount") != 0,
+        F.round(change.cast("double") / F.abs(F.col("prior_amount")).cast("double"), 6),
+    )
+    return with_prior.select(
+        "company", "basis", "metric", F.col("period_no").cast("int").alias("period_no"), "period", "amount",
+        "prior_period", "prior_amount", change.alias("change"), ratio.alias("change_ratio"),
+    )
+
+
 def missing_metric_terms(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per company period and rule, the source lines the metric needs but the period lacks.
 
@@ -286,6 +317,19 @@ JOIN ({NUMBER_REPORT_PERIODS_SQL}) p USING (company, basis, period)
 GROUP BY m.company, m.basis, m.metric
 """
 
+METRIC_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT m.company, m.basis, m.metric, p.period_no, m.period, m.amount
+  FROM ({STANDARD_METRICS_SQL}) m JOIN ({NUMBER_REPORT_PERIODS_SQL}) p USING (company, basis, period))
+SELECT a.company, a.basis, a.metric, a.period_no, a.period, a.amount,
+       b.period AS prior_period, b.amount AS prior_amount,
+       CAST(a.amount - b.amount AS DECIMAL(38,4)) AS change,
+       CASE WHEN b.amount <> 0 THEN round(CAST(a.amount - b.amount AS DOUBLE) / CAST(abs(b.amount) AS DOUBLE), 6) END
+         AS change_ratio
+FROM m a LEFT JOIN m b
+  ON a.company = b.company AND a.basis = b.basis AND a.metric = b.metric AND b.period_no = a.period_no + 1
+"""
+
 STACK_STATEMENTS_SQL = f"""
 SELECT company, basis, statement, CAST({_STATEMENT_ORDER_SQL} AS INT) AS stmt_order,
        CAST(row_number() OVER (PARTITION BY company, basis
