@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import CP, STATEMENTS, TOTAL
-from ledgerloom.session import bounded_broadcast
+from ledgerloom.session import bounded_broadcast, with_fixed_rows
 
 #: Upper bound on the metric rule table (terms).
 MAX_RULES = 10_000
@@ -170,7 +170,7 @@ def missing_metric_terms(facts: DataFrame, rules: DataFrame) -> DataFrame:
     reported = period_lines(facts).where(F.col("amount").isNotNull()).select(
         *CP, F.col("label").alias("source_label")
     ).join(all_rules.select("source_label").distinct(), "source_label", "left_semi").distinct()
-    wanted = cps.crossJoin(all_rules)
+    wanted = with_fixed_rows(cps, all_rules, MAX_RULES)
     return wanted.join(reported, CP + ["source_label"], "left_anti").select(*CP, "metric", "source_label")
 
 

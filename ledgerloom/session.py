@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Settings every job relies on. Adaptive execution re-plans joins from
 #: runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -65,3 +66,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int, source: DataFrame | None = N
     measured = df if source is None else source
     n = measured.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def with_fixed_rows(df: DataFrame, fixed: DataFrame, max_rows: int) -> DataFrame:
+    """Each row of ``df`` repeated once per row of a small fixed table, with its columns.
+
+    ``fixed`` is configuration that does not grow with the data (a report
+    layout, a rule list). Its size is checked first: at most ``max_rows``
+    rows are read, and a larger table is an error rather than a silent
+    cut. The rows are then held as one literal array in the plan and
+    exploded beside each row of ``df``, so no join and no shuffle of ``df``
+    is needed, and ``df`` keeps its partitioning.
+    """
+    rows = fixed.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"fixed table has more than {max_rows} rows")
+    fields = fixed.schema.fields
+    element = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
+    literals = [
+        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for row in rows
+    ]
+    packed = F.array(*literals).cast(T.ArrayType(element)) if literals else F.array().cast(T.ArrayType(element))
+    exploded = df.select("*", F.explode(packed).alias("_fixed"))
+    return exploded.select(*[c for c in exploded.columns if c != "_fixed"], "_fixed.*")
