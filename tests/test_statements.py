@@ -49,7 +49,7 @@ def test_build_statements_saves_and_reads_back(spark, tiny):
 
 
 T0 = datetime.datetime(2025, 3, 1)
-NBSP = " "
+NBSP = "\u00a0"
 
 # Anchors for a made-up statement kind; the last is the footer.
 SMALL_ANCHORS = [
