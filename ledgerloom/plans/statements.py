@@ -25,7 +25,7 @@ from ledgerloom.operators import cleaning, merge, sections
 from ledgerloom.operators import report as reporting
 from ledgerloom.operators import fetch as fetching
 from ledgerloom.operators.fetch import PAGE_KEY, current_statement_rows, distinct_rows
-from ledgerloom.schemas import K, REPORT_COLUMNS
+from ledgerloom.schemas import K, PAGE, REPORT_COLUMNS
 from ledgerloom.session import checkpoint_dir, fresh_path
 from ledgerloom.sources import html, sinks
 
@@ -265,6 +265,25 @@ def refresh_saved_statements(spark: SparkSession, rows: DataFrame, anchors: Data
     return fresh
 
 
+def current_fetch_rows(pages: DataFrame) -> DataFrame:
+    """Table rows of the fetches that can be the current fetch of each page.
+
+    The current fetch of a page is its latest fetch that yields rows. Only
+    the latest fetch with HTML of each page is parsed first; the older
+    fetches of a page are parsed only where that one yields no rows (a cut
+    or empty page). A page fetched many times is thus parsed about once,
+    however many stale copies are stored. The first pass is checkpointed so
+    its rows are parsed once and survive a lost executor.
+    """
+    with_html = pages.where(F.col("html").isNotNull())
+    latest = fetching.keep_current(with_html)
+    checkpoint_dir(pages.sparkSession)
+    first = html.extract_table_rows(latest).checkpoint(eager=True)
+    answered = first.select(*PAGE).distinct()
+    rest = with_html.join(latest.select("page_id"), "page_id", "left_anti").join(answered, PAGE, "left_anti")
+    return first.unionByName(html.extract_table_rows(rest.select(*pages.columns)))
+
+
 def report_from_pages(
     spark: SparkSession,
     pages: DataFrame,
@@ -282,8 +301,7 @@ def report_from_pages(
     report is returned.
     """
     meta = pages.select("page_id", "company", "basis", "statement", "page_no", "fetched_at", "html")
-    rows = html.extract_table_rows(meta)
-    facts = build_statements_from_rows(rows, anchors)
+    facts = build_statements_from_rows(current_fetch_rows(meta), anchors)
     facts_path = fresh_path(base, "page-statements")
     sinks.write_statements(facts, facts_path)
     saved = sinks.read_statements(spark, facts_path)

@@ -109,3 +109,31 @@ def test_refresh_builds_only_unsaved_keys(spark, tiny):
     want = built.join(saved, K, "left_anti")
     got = jobs.refresh_missing_companies(spark, tiny)
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_current_fetch_rows_falls_back_past_unusable_latest_fetch(spark):
+    import datetime
+
+    from ledgerloom.plans.statements import current_fetch_rows
+
+    t = datetime.datetime(2025, 6, 1)
+    page = '<div class="boxBg"><table class="table4"><tr><td>Total Assets<td>{}</table></div>'
+    # Made-up fetches of two pages: page 0's latest fetch is cut off before its table,
+    # page 1's latest fetch failed; an older good fetch must stand in for each.
+    fetches = [
+        (1, "acme", "standalone", "balance_sheet", 0, t, page.format("1")),
+        (2, "acme", "standalone", "balance_sheet", 0, t + datetime.timedelta(days=1), page.format("2")),
+        (3, "acme", "standalone", "balance_sheet", 0, t + datetime.timedelta(days=2), "<div class='boxBg'><p>cut"),
+        (4, "acme", "standalone", "balance_sheet", 1, t, page.format("7")),
+        (5, "acme", "standalone", "balance_sheet", 1, t + datetime.timedelta(days=3), None),
+        (6, "beta", "standalone", "ratios", 0, t, page.format("9")),
+        (7, "beta", "standalone", "ratios", 0, t + datetime.timedelta(days=1), page.format("10")),
+    ]
+    df = spark.createDataFrame(
+        fetches,
+        "page_id bigint, company string, basis string, statement string, page_no int, fetched_at timestamp, html string",
+    )
+    rows = current_fetch_rows(df)
+    got = sorted((r.page_id, tuple(r.cells)) for r in rows.collect())
+    # Page 0 parses its two older fetches, page 1 its only fetch with HTML, beta only its latest.
+    assert got == [(1, ("Total Assets", "1")), (2, ("Total Assets", "2")), (4, ("Total Assets", "7")), (7, ("Total Assets", "10"))]
