@@ -63,9 +63,23 @@ def materialized_current(rows: DataFrame) -> DataFrame:
     checkpoint folder, keeps its partitioning, so every branch reads it
     without recomputing the fetch choice or shuffling again, and a lost
     executor never forces the scan to rerun.
+
+    Adaptive execution is paused while this one plan is made: an adaptive
+    plan reports no output partitioning, and the checkpoint would then
+    forget that its rows are hash-partitioned by statement key. The fetch
+    choice is a grouped max and a semi join on the unique page_id, and the
+    kept rows are bounded per key, so this stage needs no run-time skew
+    handling. The previous setting is restored at once.
     """
-    checkpoint_dir(rows.sparkSession)
-    return current_statement_rows(rows).checkpoint(eager=True)
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return current_statement_rows(rows).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def prepare_pages(
