@@ -224,6 +224,14 @@ def refresh_missing_companies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def restated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Saved line periods whose amounts today's pages restate, add or drop."""
+    built = statements.build_statements_from_rows(
+        tables.read_table(spark, root, "statement_rows"), _anchors(spark, root)
+    )
+    return statements.restated_lines(built, _saved(spark, root))
+
+
 def stream_build_statements(spark: SparkSession, root: str) -> DataFrame:
     """Statements built by a stream over the stored rows, run until all have arrived."""
     base = checkpoint_dir(spark)

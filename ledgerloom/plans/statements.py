@@ -279,6 +279,40 @@ def refresh_saved_statements(spark: SparkSession, rows: DataFrame, anchors: Data
     return fresh
 
 
+def restated_lines(built: DataFrame, saved: DataFrame) -> DataFrame:
+    """Line periods whose amount differs between a saved statement and one built today.
+
+    Only statement keys present on both sides are compared. A line period is
+    matched on the statement key, section, label, occurrence and period
+    text (line numbers may shift when pages change). ``status`` is
+    ``changed`` where both sides have it and the amounts differ (NULL-safe),
+    ``added`` where only today's build has it and ``removed`` where only the
+    save has it; equal line periods and heading rows give no row. The join
+    keys go down to the period, so no statement key is a hot group.
+    """
+    line_key = [*K, "section_no", "label", "occurrence", "period"]
+    shared = built.select(*K).distinct().join(saved.select(*K).distinct(), K)
+    now = built.where(F.col("period").isNotNull()).join(shared, K, "left_semi").select(
+        *line_key, F.col("amount").alias("current_amount"), F.lit(True).alias("_now")
+    )
+    before = (
+        saved.where(F.col("period").isNotNull())
+        .dropDuplicates([*K, "line_no", "period_no"])
+        .join(shared, K, "left_semi")
+        .select(*line_key, F.col("amount").alias("saved_amount"), F.lit(True).alias("_before"))
+    )
+    both = before.join(now, line_key, "full")
+    status = (
+        F.when(F.col("_before").isNull(), "added")
+        .when(F.col("_now").isNull(), "removed")
+        .when(~F.col("saved_amount").eqNullSafe(F.col("current_amount")), "changed")
+    )
+    change = (F.col("current_amount") - F.col("saved_amount")).cast("decimal(21,4)")
+    return both.select(
+        *line_key, "saved_amount", "current_amount", change.alias("change"), status.alias("status")
+    ).where(F.col("status").isNotNull())
+
+
 def current_fetch_rows(pages: DataFrame) -> DataFrame:
     """Table rows of the fetches that can be the current fetch of each page.
 

@@ -159,3 +159,37 @@ def test_split_into_pages_and_merge_restores_statement(spark):
     cash = {r.period: r.raw for r in got if r.label == "Cash And Cash Equivalents"}
     assert cash == dict(zip(periods, lines[0][1]))
     assert {r.period_no for r in got if r.period is not None} == set(range(6))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restated_lines_match_plain_comparison(spark, folder):
+    from conftest import data_dir
+
+    root = data_dir(folder)
+    rows, anchors = _tables(root)
+    built = {}
+    for r in B.build_statements(rows, anchors):
+        if r[8] is not None:
+            built[(r[0], r[1], r[2], r[3], r[4], r[5], r[8])] = r[10]
+    saved_rows = pq.read_table(f"{root}/saved_facts.parquet").to_pylist()
+    saved, seen = {}, set()
+    for r in saved_rows:
+        ident = (r["company"], r["basis"], r["statement"], r["line_no"], r["period_no"])
+        if r["period"] is None or ident in seen:
+            continue
+        seen.add(ident)
+        saved[(r["company"], r["basis"], r["statement"], r["section_no"], r["label"], r["occurrence"], r["period"])] = r["amount"]
+    shared = {k[:3] for k in built} & {k[:3] for k in saved}
+    want = []
+    for key in {k for k in built.keys() | saved.keys() if k[:3] in shared}:
+        if key not in saved:
+            want.append((*key, None, built[key], None, "added"))
+        elif key not in built:
+            want.append((*key, saved[key], None, None, "removed"))
+        elif saved[key] != built[key]:
+            a, b = saved[key], built[key]
+            change = None if a is None or b is None else b - a
+            want.append((*key, a, b, change, "changed"))
+    got = jobs.restated_lines(spark, root)
+    assert shared and want
+    assert _rows_of(got) == _want(want)
