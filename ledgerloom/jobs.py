@@ -128,6 +128,11 @@ def latest_page_fetch(spark: SparkSession, root: str) -> DataFrame:
     return fetching.latest_page_fetch(tables.read_table(spark, root, "statement_rows"))
 
 
+def fetch_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored page: fetch count, first and latest fetch, current fetch and distinct contents."""
+    return fetching.fetch_history(tables.read_table(spark, root, "statement_rows"))
+
+
 def scan_statement_pages(spark: SparkSession, root: str, statements_wanted: list[str] | None = None) -> DataFrame:
     """Current fetch of every stored statement page of the listed statements."""
     pages = tables.read_table(spark, root, "statement_pages")

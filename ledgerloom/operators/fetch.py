@@ -54,6 +54,27 @@ def current_statement_rows(rows: DataFrame) -> DataFrame:
     return distinct_rows(keep_current(rows).repartition(*K))
 
 
+def fetch_history(rows: DataFrame) -> DataFrame:
+    """Per page: how often it was fetched, when, its current fetch, and how many contents it had.
+
+    A fetch's content is the hash of its distinct rows in row order; fetches
+    with equal rows share it, so ``versions`` above 1 means a later fetch
+    restated or changed the page. Rows are first grouped per fetch (one
+    page each, a bounded group), then per page, with partial aggregation,
+    so a page fetched many times never gathers its rows in one task.
+    """
+    per_fetch = distinct_rows(rows).groupBy(*PAGE, "page_id", "fetched_at").agg(
+        F.xxhash64(F.array_sort(F.collect_list(F.struct("row_no", "cells")))).alias("content")
+    )
+    return per_fetch.groupBy(*PAGE).agg(
+        F.count("*").cast("int").alias("fetches"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("current_page_id"),
+        F.count_distinct("content").cast("int").alias("versions"),
+    ).withColumn("restated", F.col("versions") > 1)
+
+
 def scan_statement_pages(pages: DataFrame, statements: list[str] | None = None) -> DataFrame:
     """The current fetch of every stored page of the listed statements (default all four).
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import brute_force as B
@@ -193,3 +193,22 @@ def test_restated_lines_match_plain_comparison(spark, folder):
     got = jobs.restated_lines(spark, root)
     assert shared and want
     assert _rows_of(got) == _want(want)
+
+
+def test_fetch_history_matches_plain_count(spark, odd):
+    rows, _ = _tables(odd)
+    fetch_rows = defaultdict(dict)
+    meta = {}
+    for r in rows:
+        fetch_rows[r["page_id"]][r["row_no"]] = tuple(r["cells"])
+        meta[r["page_id"]] = (r["company"], r["basis"], r["statement"], r["page_no"], r["fetched_at"])
+    pages = defaultdict(list)
+    for page_id, (c, b, s, n, at) in meta.items():
+        content = tuple(sorted(fetch_rows[page_id].items()))
+        pages[(c, b, s, n)].append((at, page_id, content))
+    want = []
+    for key, fetches in pages.items():
+        times = [f[0] for f in fetches]
+        versions = len({f[2] for f in fetches})
+        want.append((*key, len(fetches), min(times), max(times), max(fetches)[1], versions, versions > 1))
+    assert _rows_of(jobs.fetch_history(spark, odd)) == _want(want)
