@@ -1,7 +1,9 @@
 """Named jobs over a folder of stored tables.
 
 Each job takes a Spark session and the folder holding the tables and returns
-a lazy DataFrame; nothing is collected to the driver. Jobs that must leave a
+a lazy DataFrame. No data rows reach the driver: only the small fixed
+configuration (a report layout, the metric rules) is read there, after a
+size check, to be held in the plan. Jobs that must leave a
 table behind (saved statements, reports, grids, quarantine lists) write it
 below the session's checkpoint folder and return what reading it back gives,
 which also cuts the lineage of the plan before later stages reuse it.
