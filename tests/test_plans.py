@@ -50,3 +50,11 @@ def test_statement_filter_reaches_the_scan(spark, tiny):
     assert scan and all("statement" in line and ("PushedFilters: [In(statement" in line or "PartitionFilters" in line)
                         for line in scan)
 
+
+
+def test_statement_build_never_exchanges_rows_after_the_checkpoint(spark, tiny):
+    # The rows are hash-partitioned by statement key before the checkpoint; every window and
+    # aggregation after it reuses that partitioning, so only the small anchor table is exchanged.
+    plan = _plan(jobs.merge_pages_sectioned(spark, tiny))
+    assert "Scan ExistingRDD" in plan
+    assert "Exchange hashpartitioning(company" not in plan
