@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import texts_of, word_hashes
+from ledgerloom.llm.common import texts_of
 
 AXES, BITS, BUCKETS = 4, 8, 512
 UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)) + b"\n", bytes(range(97, 123)) + b" ")
@@ -46,13 +46,15 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def content_points(texts: list[bytes]) -> np.ndarray:
-    """Grid points of texts: hashed word counts, projected to AXES dimensions and spread evenly over the grid."""
+    """Grid points of texts: hashed counts of three-byte strings, projected to AXES dimensions and spread over the grid."""
     normal = NormalDist()
     steps = np.array([normal.inv_cdf(k / 2**BITS) for k in range(1, 2**BITS)])
     projection = np.random.default_rng(11).normal(size=(BUCKETS, AXES))
     vectors = np.zeros((len(texts), BUCKETS))
     for row, text in zip(vectors, texts):
-        row += np.bincount((word_hashes(text.lower().split()) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        b = np.frombuffer(text, np.uint8).astype(np.uint16)
+        if len(b) > 2:
+            row += np.bincount((b[:-2] * 40503 + b[1:-1] * 1031 + b[2:] * 14411) >> 7, minlength=BUCKETS)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return np.searchsorted(steps, vectors @ projection)
 
@@ -141,7 +143,7 @@ def pack_documents(docs: DataFrame, size: int = 4096, end_id: int = 2, tokenizer
     """Pieces of sequences of at most ``size`` tokens that hold every token of every row of ``docs`` once.
 
     Documents (doc_id, text) are sorted by the Hilbert key of their hashed
-    words, so that a sequence holds documents of like content, and cut where
+    content, so that a sequence holds documents of like content, and cut where
     a sequence is full. Each ends with ``end_id``; a null or empty text is
     that token alone. Repeated rows are packed as often as they occur.
     token_ids are little-endian unsigned 32-bit integers. ``tokenizer_path``
