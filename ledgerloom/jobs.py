@@ -224,10 +224,14 @@ def core_profit_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.core_profit_metrics(facts, _rules(spark, root))
 
 
-def refresh_missing_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Statements of the keys that are not saved yet, ready to append."""
-    return statements.missing_statements(
-        tables.read_table(spark, root, "statement_rows"), _saved(spark, root), _anchors(spark, root)
+def refresh_missing_companies(spark: SparkSession, root: str, added_path: str | None = None) -> DataFrame:
+    """Statements of the keys that are not saved yet, appended to the table at ``added_path`` (a new one by default)."""
+    return statements.refresh_saved_statements(
+        spark,
+        tables.read_table(spark, root, "statement_rows"),
+        _saved(spark, root),
+        _anchors(spark, root),
+        added_path or fresh_path(checkpoint_dir(spark), "added-statements"),
     )
 
 
@@ -464,8 +468,8 @@ def fill_missing_amounts(spark: SparkSession, root: str, sheet: str = report.DEF
 
 
 def build_report(spark: SparkSession, root: str, sheet: str = report.DEFAULT_SHEET) -> DataFrame:
-    """The standard report of every company period from saved statements."""
-    return report.build_report(_saved(spark, root), _rules(spark, root), _cells(spark, root), sheet)
+    """The standard report of every company period from saved statements, saved as Parquet with a folder per company."""
+    return write_report(spark, root, "parquet", True, sheet)
 
 
 def write_report(

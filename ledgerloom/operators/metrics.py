@@ -170,7 +170,7 @@ def missing_metric_terms(facts: DataFrame, rules: DataFrame) -> DataFrame:
     reported = period_lines(facts).where(F.col("amount").isNotNull()).select(
         *CP, F.col("label").alias("source_label")
     ).join(all_rules.select("source_label").distinct(), "source_label", "left_semi").distinct()
-    wanted = with_fixed_rows(cps, all_rules, MAX_RULES)
+    wanted = with_fixed_rows(cps, all_rules)
     return wanted.join(reported, CP + ["source_label"], "left_anti").select(*CP, "metric", "source_label")
 
 

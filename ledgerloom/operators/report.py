@@ -19,8 +19,6 @@ from ledgerloom.session import with_fixed_rows
 #: The labels that bound the report parts, in sheet order.
 BOUNDS = ["Balance Sheet", "Income Statement", "Statement of Cash Flows", "Shares Outstanding"]
 
-#: Upper bound on the rows of one template sheet.
-MAX_TEMPLATE_ROWS = 20_000
 
 #: Default sheet of the standard report.
 DEFAULT_SHEET = "standard"
@@ -111,7 +109,7 @@ def fill_template(
     layout = template_rows(cells, sheet).join(
         metric_names.withColumn("is_metric", F.lit(True)), "label", "left"
     ).withColumn("is_metric", F.coalesce(F.col("is_metric"), F.lit(False)))
-    grid = with_fixed_rows(periods, layout, MAX_TEMPLATE_ROWS)
+    grid = with_fixed_rows(periods, layout)
     filled = grid.join(values.withColumn("matched", F.lit(True)), CP + ["label"], "left")
     is_float = F.col("value_type") == "float"
     keeps_text = F.col("value_type").isin("text", "int", "formula")
@@ -167,7 +165,7 @@ def template_fill_by_position(
     rows = slice_template(cells.where(F.col("sheet") == sheet)).select("row_no", "label")
     layout = sheet_cells.join(rows, "row_no").withColumn("position", F.col("col_no") - 3)
     companies = facts.select("company", "basis").distinct()
-    grid = with_fixed_rows(companies, layout, MAX_TEMPLATE_ROWS)
+    grid = with_fixed_rows(companies, layout)
     joined = grid.join(values, ["company", "basis", "label", "position"], "left")
     value = F.coalesce(F.col("amount").cast("string"), F.col("value"))
     return joined.select(

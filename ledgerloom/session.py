@@ -8,7 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Settings every job relies on. Adaptive execution re-plans joins from
 #: runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -38,13 +37,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Jobs write their tables and stream progress below it. Only where the
-    session names none, as in a single-machine run, a new local folder is
-    made and set for the rest of the session.
+    Jobs write their tables and stream progress below it. Where a local
+    session names none, a new local folder is made and set for the rest of
+    the session; on a cluster that is an error, as executors don't share
+    local folders.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
     return spark.sparkContext.getCheckpointDir()
 
@@ -68,24 +70,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int, source: DataFrame | None = N
     return F.broadcast(df) if n <= max_rows else df
 
 
-def with_fixed_rows(df: DataFrame, fixed: DataFrame, max_rows: int) -> DataFrame:
-    """Each row of ``df`` repeated once per row of a small fixed table, with its columns.
+def with_fixed_rows(df: DataFrame, fixed: DataFrame) -> DataFrame:
+    """Each row of ``df`` repeated once per row of a fixed table, with its columns.
 
     ``fixed`` is configuration that does not grow with the data (a report
-    layout, a rule list). Its size is checked first: at most ``max_rows``
-    rows are read, and a larger table is an error rather than a silent
-    cut. The rows are then held as one literal array in the plan and
-    exploded beside each row of ``df``, so no join and no shuffle of ``df``
-    is needed, and ``df`` keeps its partitioning.
+    layout, a rule list). A scalar subquery packs its rows into one array
+    when the query runs, and each row of ``df`` is exploded with it, so no
+    join and no shuffle of ``df`` is needed, and ``df`` keeps its
+    partitioning.
     """
-    rows = fixed.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"fixed table has more than {max_rows} rows")
-    fields = fixed.schema.fields
-    element = T.StructType([T.StructField(f.name, f.dataType) for f in fields])
-    literals = [
-        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for row in rows
-    ]
-    packed = F.array(*literals).cast(T.ArrayType(element)) if literals else F.array().cast(T.ArrayType(element))
-    exploded = df.select("*", F.explode(packed).alias("_fixed"))
-    return exploded.select(*[c for c in exploded.columns if c != "_fixed"], "_fixed.*")
+    packed = fixed.agg(F.collect_list(F.struct(*fixed.columns)).alias("rows")).scalar()
+    return df.withColumn("_fixed", packed).select(*df.columns, F.inline("_fixed"))

@@ -103,12 +103,15 @@ def test_stream_matches_batch_build(spark, tiny):
     assert _rows(jobs.stream_build_statements(spark, tiny).select(*cols)) == _rows(jobs.build_statements(spark, tiny))
 
 
-def test_refresh_builds_only_unsaved_keys(spark, tiny):
+def test_refresh_appends_unsaved_keys_once(spark, tiny, tmp_path):
     built = jobs.merge_pages_sectioned(spark, tiny)
     saved = spark.read.parquet(f"{tiny}/saved_facts.parquet").select(*K).distinct()
     want = built.join(saved, K, "left_anti")
-    got = jobs.refresh_missing_companies(spark, tiny)
+    added = str(tmp_path / "added")
+    got = jobs.refresh_missing_companies(spark, tiny, added)
     assert _rows(got.select(*want.columns)) == _rows(want)
+    assert jobs.refresh_missing_companies(spark, tiny, added).count() == 0
+    assert spark.read.parquet(added).count() == want.count() > 0
 
 
 def test_current_fetch_rows_falls_back_past_unusable_latest_fetch(spark):
@@ -137,3 +140,32 @@ def test_current_fetch_rows_falls_back_past_unusable_latest_fetch(spark):
     got = sorted((r.page_id, tuple(r.cells)) for r in rows.collect())
     # Page 0 parses its two older fetches, page 1 its only fetch with HTML, beta only its latest.
     assert got == [(1, ("Total Assets", "1")), (2, ("Total Assets", "2")), (4, ("Total Assets", "7")), (7, ("Total Assets", "10"))]
+
+
+def test_page_cut_inside_a_tag_gives_clean_cells():
+    from ledgerloom.sources.html import table_rows
+
+    # Made-up pages that end in an end tag, a start tag, and right after "<".
+    for tail in ("</t", "<td cla", "<"):
+        page = '<div class="boxBg"><table class="table4"><tr><td>Sales<td>81.72' + tail
+        assert table_rows(page) == [["Sales", "81.72"]]
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    from ledgerloom.schemas import REPORT
+    from ledgerloom.sources import sinks
+
+    # Made-up texts that plain CSV damages.
+    texts = [" padded ", 'a "quote", comma', "back\\slash\\", "line\nbreak", "", None]
+    named = {f.name: f.dataType for f in REPORT.fields}
+    text_column = next(c for c in ("raw", "label") if c in named)
+    values = [{c: None for c in named} | {text_column: t, "company": "acme", "row_no": k} for k, t in enumerate(texts)]
+    df = spark.createDataFrame([tuple(v[f.name] for f in REPORT.fields) for v in values], REPORT)
+    sinks.write_report(df, str(tmp_path / "report"), "csv", True)
+    back = sinks.read_report(spark, str(tmp_path / "report"), "csv").orderBy("row_no")
+    assert [r[text_column] for r in back.collect()] == texts
+    fact = "company string, basis string, statement string, line_no int, label string, period_no int, raw string, filled boolean"
+    lines = spark.createDataFrame([("acme", "standalone", "ratios", k, "x", 0, t, False) for k, t in enumerate(texts)], fact)
+    sinks.export_statement_grid(lines, str(tmp_path / "grid"))
+    grid = sinks.read_statement_grid(spark, str(tmp_path / "grid")).orderBy("line_no")
+    assert [r.p0 for r in grid.collect()] == texts
