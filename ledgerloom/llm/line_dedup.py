@@ -51,6 +51,16 @@ def segment_keys(line: str, max_edits: int) -> list[int]:
     return keys
 
 
+def length_blocks(lengths: np.ndarray, most_rows: int = 500, most_chars: int = 1_000_000) -> Iterator[np.ndarray]:
+    """Row numbers by length, in blocks that are small when padded to their longest row; a longer row is alone."""
+    order = np.argsort(lengths, kind="stable")
+    start = 0
+    for end in range(1, len(order) + 1):
+        if end == len(order) or end - start == most_rows or (end - start + 1) * lengths[order[end]] > most_chars:
+            yield order[start:end]
+            start = end
+
+
 def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
     """Whether each pair of texts, longer than ``max_edits``, is at most that many edits apart.
 
@@ -60,8 +70,7 @@ def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarra
     """
     codes = lambda texts: [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in texts]
     out = np.zeros(len(left), bool)
-    order = np.argsort([len(t) for t in right], kind="stable")
-    for rows in (order[k : k + 500] for k in range(0, len(order), 500)):
+    for rows in length_blocks(np.array([max(len(a), len(b)) for a, b in zip(left, right)], np.int64)):
         a, b = codes([left[k] for k in rows]), codes([right[k] for k in rows])
         n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
         width = max(n_b.max(), n_a.max()) + 1
