@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.common import saved, window_hashes
 from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys
 
-SLOTS = 1 << 22
 TOP = np.uint64(63)
 
 
@@ -110,10 +109,11 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     lines. Of a group of such lines the first by doc_id and line number
     stays. Shorter lines, which ordinary texts share by chance, always stay.
     removed_lines has the numbers, from 0, of lines taken out. Rows with the
-    same doc_id count as one document; rows without one keep their lines. A
-    null text stays null with no lines. Other columns are handed through.
+    same doc_id count as one document; rows without one take no part and keep
+    their lines. A null text stays null with no lines. Other columns are
+    handed through.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in this task give their keys once
@@ -144,18 +144,21 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     by_line = signed.select(F.explode(F.arrays_zip("print", "keys")).alias("line"))
     shared = saved(shared_keys(by_line.select(F.explode("line.keys").alias("key"), F.col("line.print").alias("id"))), "shared-keys")
 
-    # A table of fixed size tells each task which lines may be wanted, so that few of the others are shuffled.
-    wanted = np.zeros(SLOTS, bool)
-    wanted[shared.select(F.pmod("id", F.lit(SLOTS)).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    # The first document with a line hands over its text; only documents that hold such a line are read again.
+    placed = signed.select("doc_id", F.explode(F.arrays_zip("number", "print")).alias("line")).select("doc_id", "line.*")
+    holders = placed.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    asked = holders.join(shared.select(F.col("id").alias("print")).distinct(), "print", "left_semi")
+    asked = asked.groupBy("doc_id").agg(F.collect_list("print").alias("prints"))  # a document's own lines at most
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
                 found: dict[int, str] = {}
-                for text in batch.column(1).to_pylist():
+                for text, prints in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    wanted = set(prints)
                     for _, line in long_lines(text or "", min_chars):
                         mark = line_print(line)
-                        if wanted[mark % SLOTS]:
+                        if mark in wanted:
                             found[mark] = line
                 pairs = [np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) for line in found.values()]
                 columns = [
@@ -166,13 +169,12 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "bits", "body"])
 
-    lines = texts.mapInArrow(gather, "id long, size long, bits binary, body string")
-    items = saved(lines.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "lines")
+    lines = texts.join(asked, "doc_id").select("text", "prints").mapInArrow(gather, "id long, size long, bits binary, body string")
+    items = saved(lines.dropDuplicates(["id"]), "lines")
     # An edit changes at most two of a line's character pairs into two others.
     allowed = lambda a, b: np.where(np.abs(a - b) <= max_edits, 4 * max_edits, -1)
     classes = link_classes(shared, items, allowed, lambda a, b: within_edits(a, b, max_edits))
 
-    placed = signed.select("doc_id", F.explode(F.arrays_zip("number", "print")).alias("line")).select("doc_id", "line.*")
     placed = placed.join(classes.withColumnRenamed("id", "print"), "print", "left").withColumn("class_id", F.coalesce("class_id", "print"))
     place = F.struct("doc_id", "number")
     first = placed.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
