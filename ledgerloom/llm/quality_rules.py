@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,21 +84,29 @@ def text_statistics(text: bytes, flagged: frozenset[bytes]) -> tuple[int, ...]:
     )
 
 
-def document_statistics(docs: DataFrame, flagged: frozenset[bytes] = frozenset()) -> DataFrame:
+def document_statistics(
+    docs: DataFrame, flagged: frozenset[bytes] = frozenset(), more: Callable | None = None, more_schema: str = ""
+) -> DataFrame:
     """Statistics of every whole text, one row per row of ``docs`` (doc_id, text).
 
     A null or empty text has zeros. Repeated rows each get their own row.
+    ``more`` turns a batch's statistics, numpy arrays by name, into further
+    columns by name, whose types ``more_schema`` declares. One Python worker
+    per task thus does both.
     """
+    names = [f.split()[0] for f in STATISTICS_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [text_statistics(text, flagged) for text in texts_of(batch.column(1))]
-            columns = np.array(rows, np.int64).reshape(-1, 10).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns)], names=[f.split()[0] for f in STATISTICS_SCHEMA.split(", ")]
-            )
+        for whole in batches:
+            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
+                rows = [text_statistics(text, flagged) for text in texts_of(batch.column(1))]
+                table = dict(zip(names[1:], np.array(rows, np.int64).reshape(-1, len(names) - 1).T))
+                if more:
+                    table |= more(table)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, table.values())], names=[names[0], *table])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, STATISTICS_SCHEMA)
+    schema = ", ".join(filter(None, (STATISTICS_SCHEMA, more_schema)))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def feature_matrix(table) -> np.ndarray:
@@ -275,19 +283,13 @@ def judge_quality(
     trees = fit_trees(
         feature_matrix({c: rows[c].to_numpy() for c in rows}), rows["keep"].to_numpy(np.float64), [*FEATURES.values()]
     )
-    statistics = document_statistics(docs, flagged)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names[1:]}
-            failed = (table["n_words"] < 20) | (100 * table["n_repeat_words"] > 30 * table["n_words"])
-            score = trees.score(feature_matrix(table))
-            more = [failed, score, ~failed & (score >= min_score)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *map(pa.array, more)], names=[*batch.schema.names, "base_failed", "score", "kept"]
-            )
-
-    return statistics.mapInArrow(run, f"{STATISTICS_SCHEMA}, base_failed boolean, score double, kept boolean")
+    def verdict(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        failed = (table["n_words"] < 20) | (100 * table["n_repeat_words"] > 30 * table["n_words"])
+        score = trees.score(feature_matrix(table))
+        return {"base_failed": failed, "score": score, "kept": ~failed & (score >= min_score)}
+
+    return document_statistics(docs, flagged, verdict, "base_failed boolean, score double, kept boolean")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
