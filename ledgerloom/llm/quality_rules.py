@@ -84,6 +84,13 @@ def text_statistics(text: bytes, flagged: frozenset[bytes]) -> tuple[int, ...]:
     )
 
 
+def statistics_table(texts: list[bytes], flagged: frozenset[bytes]) -> dict[str, np.ndarray]:
+    """The statistics of texts, one array per column of STATISTICS_SCHEMA after doc_id."""
+    names = [f.split()[0] for f in STATISTICS_SCHEMA.split(", ")][1:]
+    rows = [text_statistics(text, flagged) for text in texts]
+    return dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T))
+
+
 def document_statistics(
     docs: DataFrame, flagged: frozenset[bytes] = frozenset(), more: Callable | None = None, more_schema: str = ""
 ) -> DataFrame:
@@ -94,16 +101,14 @@ def document_statistics(
     columns by name, whose types ``more_schema`` declares. One Python worker
     per task thus does both.
     """
-    names = [f.split()[0] for f in STATISTICS_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                rows = [text_statistics(text, flagged) for text in texts_of(batch.column(1))]
-                table = dict(zip(names[1:], np.array(rows, np.int64).reshape(-1, len(names) - 1).T))
+                table = statistics_table(texts_of(batch.column(1)), flagged)
                 if more:
                     table |= more(table)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, table.values())], names=[names[0], *table])
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, table.values())], names=["doc_id", *table])
 
     schema = ", ".join(filter(None, (STATISTICS_SCHEMA, more_schema)))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
@@ -265,17 +270,8 @@ def flagged_words(sample: DataFrame, min_share: float = 0.05, min_lift: float =
     return frozenset(row.word.encode() for row in found.select("word").collect())
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_score: float = 0.5
-) -> DataFrame:
-    """Document statistics with base_failed, score and kept for every row of ``docs``.
-
-    A document fails the fixed limits with fewer than 20 words, or with over
-    30 % of its words in repeated 8-word windows. The others are kept when
-    boosted trees, fitted on at most ``max_labelled`` labelled documents,
-    give them a score of ``min_score`` or more. Without usable labels only
-    the fixed limits decide. A null text counts as empty and fails.
-    """
+def fit_verdict(docs: DataFrame, labels: DataFrame, max_labelled: int, min_score: float) -> tuple[frozenset[bytes], Callable]:
+    """The flagged words and a function from a batch's statistics to base_failed, score and kept."""
     sample = labelled_sample(docs, labels, max_labelled)
     flagged = flagged_words(sample)
     marks = sample.select("doc_id", "keep").distinct()
@@ -289,9 +285,43 @@ def judge_quality(
         score = trees.score(feature_matrix(table))
         return {"base_failed": failed, "score": score, "kept": ~failed & (score >= min_score)}
 
+    return flagged, verdict
+
+
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_score: float = 0.5
+) -> DataFrame:
+    """Document statistics with base_failed, score and kept for every row of ``docs``.
+
+    A document fails the fixed limits with fewer than 20 words, or with over
+    30 % of its words in repeated 8-word windows. The others are kept when
+    boosted trees, fitted on at most ``max_labelled`` labelled documents,
+    give them a score of ``min_score`` or more. Without usable labels only
+    the fixed limits decide. A null text counts as empty and fails.
+    """
+    flagged, verdict = fit_verdict(docs, labels, max_labelled, min_score)
     return document_statistics(docs, flagged, verdict, "base_failed boolean, score double, kept boolean")
 
 
+def good_documents(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_score: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps.
+
+    Each row is judged where it is read, so no text is shuffled, and rows
+    that share a doc_id or have none are judged one by one.
+    """
+    flagged, verdict = fit_verdict(docs, labels, max_labelled, min_score)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
+                table = statistics_table(texts_of(batch.column("text")), flagged)
+                yield batch.filter(pa.array(verdict(table)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict and statistics of every stored document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, jaccard_join, language_id, language_model, line_dedup
 from ledgerloom.llm import packing, quality_rules, secret_scan, token_counts
@@ -300,3 +301,13 @@ def test_quality_verdicts_follow_held_out_labels(spark, sf001):
 def test_words_split_only_at_ascii_white_space():
     text = "a b\x1cc\x0bd"
     assert text.encode().split() == [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", text)]
+
+
+def test_good_documents_are_the_rows_that_are_kept(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    nameless = docs.withColumn("doc_id", F.when(F.col("doc_id") % 5 != 0, F.col("doc_id")))
+    kept = quality_rules.judge_quality(docs, labels).where("kept")
+    good = quality_rules.good_documents(docs, labels)
+    assert good.schema == docs.schema
+    assert sorted(r.doc_id for r in good.collect()) == sorted(r.doc_id for r in kept.collect())
+    assert quality_rules.good_documents(nameless, labels).where("doc_id is null").count() > 0
