@@ -14,13 +14,12 @@ from ledgerloom.llm.decontamination import find_benchmark_items
 from ledgerloom.llm.jaccard_join import similar_documents
 from ledgerloom.llm.line_dedup import dedupe_lines
 from ledgerloom.llm.packing import pack_documents
-from ledgerloom.llm.quality_rules import judge_quality
+from ledgerloom.llm.quality_rules import good_documents
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +30,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document by doc_id of each group of copies and near copies."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The first document by doc_id of each group of copies and near copies; rows without a doc_id stay."""
+    later = similar_documents(docs).groupBy("doc_id").agg(F.bool_or(F.expr("doc_id = component_id")).alias("first"))
+    return docs.join(later.where("not first"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
