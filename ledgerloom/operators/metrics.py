@@ -79,10 +79,26 @@ def derive_metrics(facts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def standard_metrics(facts: DataFrame, rules: DataFrame) -> DataFrame:
-    """All standard metrics per company period, direct and derived, with their kind."""
-    direct = map_direct_metrics(facts, rules).withColumn("kind", F.lit("direct"))
-    derived = derive_metrics(facts, rules).withColumn("kind", F.lit("derived"))
-    return direct.unionByName(derived)
+    """All standard metrics per company period, direct and derived, with their kind.
+
+    Gives what :func:`map_direct_metrics` and :func:`derive_metrics` give, in
+    one pass over ``facts``, so that a build behind them runs once.
+    """
+    terms = rules.where(F.col("kind").isin("direct", "derived")).dropDuplicates(["kind", "metric", "source_label"])
+    lines = period_lines(facts).join(bounded_broadcast(terms, MAX_RULES), F.col("label") == F.col("source_label"))
+    direct = F.col("kind") == "direct"
+    amount = F.coalesce(F.col("amount"), F.lit(0))
+    results = (
+        lines.withColumn("_line", F.when(direct, F.col("label")))
+        .withColumn("_order", statement_order())
+        .groupBy(*CP, "metric", "kind", "_line")
+        .agg(
+            F.max_by(F.struct("amount"), F.struct("_order", "line_no")).alias("last"),
+            F.sum(F.when(F.col("sign") < 0, -amount).otherwise(amount)).alias("total"),
+        )
+    )
+    value = F.when(direct, F.col("last.amount").cast(TOTAL)).otherwise(F.col("total").cast(TOTAL))
+    return results.select(*CP, "metric", value.alias("amount"), "kind")
 
 
 def present_formula_terms(facts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -19,31 +19,27 @@ REASONS = ["no_html", "no_table", "too_few_rows", "no_header", "no_footer"]
 QUARANTINE_COLUMNS = ["page_id", "company", "basis", "statement", "page_no", "reason"]
 
 
-def page_checks(pages: DataFrame, min_rows: int = 5, pattern: str = text.PERIOD_PATTERN) -> DataFrame:
-    """Per page with HTML: rows found, rows with text, and whether a header and footer exist."""
-    rows = html.extract_table_rows(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
-    cells = F.col("cells")
-    first = F.get(text.compact(cells), 0)
-    return rows.groupBy("page_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count(F.when(text.has_text(cells), 1)).alias("n_text"),
-        F.max(text.is_period_header(cells, pattern)).alias("has_header"),
-        F.max(F.coalesce(first.startswith(text.FOOTER_PREFIX), F.lit(False))).alias("has_footer"),
-    )
-
-
 def bad_pages(pages: DataFrame, min_rows: int = 5, pattern: str = text.PERIOD_PATTERN) -> DataFrame:
-    """Every bad page with the first reason that applies; good pages give no row."""
-    meta = pages.select("page_id", "company", "basis", "statement", "page_no", F.col("html").isNull().alias("no_html"))
-    checked = meta.join(page_checks(pages, min_rows, pattern), "page_id", "left")
+    """Every bad page with the first reason that applies; good pages give no row.
+
+    Each page is read and parsed once and judged by its own rows. A page that
+    cannot be parsed has no table.
+    """
+    parsed = html.parse_pages(pages.select(*QUARANTINE_COLUMNS[:-1], "html"))
+    is_footer = lambda cells: F.coalesce(F.get(text.compact(cells), 0).startswith(text.FOOTER_PREFIX), F.lit(False))
     reason = (
-        F.when(F.col("no_html"), "no_html")
-        .when(F.coalesce(F.col("n_rows"), F.lit(0)) == 0, "no_table")
-        .when(F.col("n_text") < min_rows, "too_few_rows")
-        .when(~F.col("has_header"), "no_header")
-        .when(~F.col("has_footer"), "no_footer")
+        F.when(F.col("failure") == "no_html", "no_html")
+        .when(F.coalesce(F.size("rows"), F.lit(0)) <= 0, "no_table")
+        .when(F.size(F.filter("rows", text.has_text)) < min_rows, "too_few_rows")
+        .when(~F.exists("rows", lambda cells: text.is_period_header(cells, pattern)), "no_header")
+        .when(~F.exists("rows", is_footer), "no_footer")
     )
-    return checked.select(*QUARANTINE_COLUMNS[:-1], reason.alias("reason")).where(F.col("reason").isNotNull())
+    return parsed.select(*QUARANTINE_COLUMNS[:-1], reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def failed_pages(parsed: DataFrame) -> DataFrame:
+    """The pages from ``html.parse_pages`` without HTML or with HTML that cannot be parsed, and which of the two."""
+    return parsed.where(F.col("failure").isNotNull()).withColumnRenamed("failure", "reason").select(*QUARANTINE_COLUMNS)
 
 
 def write_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> DataFrame:

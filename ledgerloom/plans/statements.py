@@ -171,9 +171,11 @@ def build_statements_outer_from_rows(
     usable = usable_page_rows(current, pattern, min_rows)
     usable_pages = usable.select(*PAGE_KEY).distinct()
     flagged = sections.flag_common(sections.locate_anchors(usable, anchors), usable_pages)
-    common = flagged.where("common").select(*K, "anchor_no").distinct().withColumn("common", F.lit(True))
-    located = sections.locate_anchors(current, anchors).join(common, K + ["anchor_no"], "left")
-    located = located.withColumn("common", F.coalesce(F.col("common"), F.lit(False)))
+    # Joined on the statement key alone, which keeps the rows' partitioning; a statement has few anchors.
+    common = flagged.where("common").groupBy(*K).agg(F.collect_set("anchor_no").alias("common_nos"))
+    located = sections.locate_anchors(current, anchors).join(common, K, "left")
+    is_common = F.coalesce(F.array_contains("common_nos", F.col("anchor_no")), F.lit(False))
+    located = located.withColumn("common", is_common).drop("common_nos")
 
     body, headers = outer_page_rows(current)
     sectioned = sections.assign_sections(body.select(*PAGE_KEY, "row_no", "cells", "periods"), located)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ledgerloom import jobs
+from ledgerloom.sources import html, tables
 
 
 def _plan(df) -> str:
@@ -32,7 +33,7 @@ def test_statement_and_report_plans_stay_in_the_jvm(spark, tiny, job):
 
 
 def test_python_runs_only_in_the_page_parser(spark, tiny):
-    plan = _plan(jobs.extract_table_rows(spark, tiny))
+    plan = _plan(html.extract_table_rows(tables.read_table(spark, tiny, "statement_pages")))
     assert "MapInArrow" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -52,9 +53,10 @@ def test_statement_filter_reaches_the_scan(spark, tiny):
 
 
 
-def test_statement_build_never_exchanges_rows_after_the_checkpoint(spark, tiny):
+@pytest.mark.parametrize("job", [jobs.merge_pages_sectioned, jobs.merge_pages_outer], ids=["sectioned", "outer"])
+def test_statement_build_never_exchanges_rows_after_the_checkpoint(spark, tiny, job):
     # The rows are hash-partitioned by statement key before the checkpoint; every window and
     # aggregation after it reuses that partitioning, so only the small anchor table is exchanged.
-    plan = _plan(jobs.merge_pages_sectioned(spark, tiny))
+    plan = _plan(job(spark, tiny))
     assert "Scan ExistingRDD" in plan
     assert "Exchange hashpartitioning(company" not in plan
