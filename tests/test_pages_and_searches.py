@@ -86,6 +86,12 @@ def test_result_links_and_companies(spark):
         (5, 0, "https://quotes.example/1/2/3/acme-ltd"),
         (6, 0, "/url?sa=U&ved=1"),
     ]
+    first = sorted(tuple(r) for r in search.first_result_link(_searches(spark)).collect())
+    assert first == [
+        (1, "https://quotes.example/co/stock/fin/acme-ltd/AL01"),
+        (5, "https://quotes.example/1/2/3/acme-ltd"),
+        (6, None),
+    ]
     resolved = sorted(tuple(r) for r in search.resolve_companies(_searches(spark)).collect())
     assert resolved == [
         (1, " Acme Ltd ", "https://quotes.example/co/stock/fin/acme-ltd/AL01", "acme-ltd"),

@@ -212,3 +212,32 @@ def test_fetch_history_matches_plain_count(spark, odd):
         versions = len({f[2] for f in fetches})
         want.append((*key, len(fetches), min(times), max(times), max(fetches)[1], versions, versions > 1))
     assert _rows_of(jobs.fetch_history(spark, odd)) == _want(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_views_of_merged_statements_match_brute_force(spark, folder):
+    from conftest import data_dir
+
+    root = data_dir(folder)
+    rows, anchors = _tables(root)
+    built = B.build_statements(rows, anchors)
+
+    alone = {key for key, info in B.prepared_keys(rows, anchors).items() if len(info["pages"]) == 1}
+    single = [r for r in built if r[:3] in alone]
+    assert single and not any(r[-1] for r in single)
+    assert _rows_of(jobs.merge_single_page(spark, root)) == _want(single)
+
+    least = {}
+    for *key, section, label, occurrence, line_no in B.order_lines(rows, anchors):
+        line = (*key, label, occurrence)
+        least[line] = min(least.get(line, (section, line_no)), (section, line_no))
+    labels = [(*line[:3], section, *line[3:], line_no) for line, (section, line_no) in least.items()]
+    assert _rows_of(jobs.union_labels(spark, root)) == _want(labels)
+
+    wide = {}
+    for r in built:
+        amounts, periods = wide.setdefault((*r[:3], r[6], r[4]), ([None] * 10, [None] * 10))
+        if r[7] is not None and r[7] < 10:
+            amounts[r[7]], periods[r[7]] = r[10], r[8]
+    lines = [(*line, *amounts, *periods) for line, (amounts, periods) in wide.items()]
+    assert _rows_of(jobs.statement_history_wide(spark, root)) == _want(lines)
