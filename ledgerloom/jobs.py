@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
-from ledgerloom.operators import cleaning, metrics, report, search
+from ledgerloom.operators import cleaning, comparison, metrics, report, search
 from ledgerloom.operators import fetch as fetching
-from ledgerloom.plans import quality, statements
+from ledgerloom.plans import downloads, quality, statements
 from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS
 from ledgerloom.session import checkpoint_dir, fresh_path
 from ledgerloom.sources import html, sinks, tables
@@ -243,15 +243,22 @@ def restated_lines(spark: SparkSession, root: str) -> DataFrame:
     return statements.restated_lines(built, _saved(spark, root))
 
 
-def stream_build_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Statements built by a stream over the stored rows, run until all have arrived."""
+def stream_build_statements(
+    spark: SparkSession, root: str, state: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Statements built by a stream over the stored rows, run until all have arrived.
+
+    ``state`` and ``out`` are the folders for its progress and its statements
+    (new ones by default); a run with the folders of an earlier one reads
+    only what has arrived since.
+    """
     base = checkpoint_dir(spark)
     return stream.run_statement_stream(
         spark,
         tables.table_path(root, "statement_rows"),
         tables.read_table(spark, root, "anchors"),
-        fresh_path(base, "stream-state"),
-        fresh_path(base, "stream-out"),
+        state or fresh_path(base, "stream-state"),
+        out or fresh_path(base, "stream-out"),
     )
 
 
@@ -323,6 +330,13 @@ def resolve_companies(spark: SparkSession, root: str) -> DataFrame:
     return search.resolve_companies(tables.read_table(spark, root, "search_pages"))
 
 
+def plan_page_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Statement pages to download next: those never fetched and those whose latest fetch failed."""
+    return downloads.plan_page_fetches(
+        tables.read_table(spark, root, "statement_pages"), resolve_companies(spark, root)
+    )
+
+
 def report_from_search(spark: SparkSession, root: str, sheet: str = report.DEFAULT_SHEET) -> DataFrame:
     """Reports of the companies that searches resolve to, with the query."""
     resolved = search.resolve_companies(tables.read_table(spark, root, "search_pages"))
@@ -397,6 +411,27 @@ def metric_growth(spark: SparkSession, root: str) -> DataFrame:
     return metrics.metric_growth(values, metrics.company_periods(saved))
 
 
+def common_size_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Balance sheet lines as shares of total assets, profit and loss lines as shares of revenue."""
+    return comparison.common_size(_saved(spark, root))
+
+
+def rank_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's rank among all others on every published ratio and period."""
+    return comparison.rank_companies(_saved(spark, root))
+
+
+def unbalanced_balance_sheets(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
+    """Saved balance sheets whose totals do not add up."""
+    return quality.unbalanced_balance_sheets(_saved(spark, root), tolerance)
+
+
+def near_miss_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Reported lines that the metrics miss only because their label is spelled differently."""
+    current = fetching.keep_current(tables.read_table(spark, root, "statement_rows"))
+    return quality.near_miss_labels(current, _rules(spark, root))
+
+
 def stack_statements(spark: SparkSession, root: str) -> DataFrame:
     """All saved rows of each company in statement order, numbered."""
     return metrics.stack_statements(_saved(spark, root))

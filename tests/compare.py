@@ -39,7 +39,7 @@ def norm(v):
 
 
 def sql_rows(con, sql: str, columns: list[str]) -> Counter:
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    rel = con.execute(f"SELECT {', '.join(map('\"{}\"'.format, columns))} FROM ({sql})")
     return Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
 
 
