@@ -1,24 +1,97 @@
-"""Remove long lines that repeat an earlier line of the corpus, exactly or within a few edits."""
+"""Remove lines and passages that repeat earlier ones of the corpus, long lines also when a few edits apart."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from ledgerloom.llm.common import saved, window_hashes
+from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, saved, window_hashes
 from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys
 
 TOP = np.uint64(63)
+UNGOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+#: Where one part of a text ends and the next starts: at each line end, or only where the next line doesn't go on in lower case.
+PART_ENDS = re.compile(r"\n"), re.compile(r"\n(?![^\S\n]*[a-zß-öø-ÿ])")
 
 
-def long_lines(text: str, min_chars: int) -> list[tuple[int, str]]:
-    """Number and text of each line of at least ``min_chars`` characters."""
-    return [(k, line) for k, line in enumerate(text.split("\n")) if len(line) >= min_chars]
+def long_lines(text: str, min_chars: int, below: float = float("inf")) -> list[tuple[int, str]]:
+    """Start and text of each line of at least ``min_chars`` and less than ``below`` characters."""
+    found, start = [], 0
+    for line in text.split("\n"):
+        if min_chars <= len(line) < below:
+            found.append((start, line))
+        start += len(line) + 1
+    return found
+
+
+def passages(text: str, min_chars: int) -> np.ndarray:
+    """Rows of print, start and stop of the shortest runs of neighbouring parts with ``min_chars`` characters or more.
+
+    There is a run from each part on and one up to each part, so those within
+    a longer copied run cover all of it. White space doesn't count.
+    """
+    found = []
+    cuts: list[int] = []
+    for ends in PART_ENDS:
+        before, cuts = cuts, [0, *(m.end() for m in ends.finditer(text)), len(text)]
+        if cuts == before:
+            continue
+        parts = [(a, b, " ".join(text[a:b].split())) for a, b in zip(cuts, cuts[1:])]
+        parts = [part for part in parts if part[2]]
+        edges = np.cumsum([0, *(len(part[2]) for part in parts)])
+        if edges[-1] < min_chars:
+            continue
+        n = np.arange(len(parts))
+        from_each = np.searchsorted(edges, edges[:-1] + min_chars) - 1
+        to_each = np.searchsorted(edges, edges[1:] - min_chars, "right") - 1
+        first = np.concatenate([n[from_each < len(n)], to_each[to_each >= 0]])
+        last = np.concatenate([from_each[from_each < len(n)], n[to_each >= 0]])
+        # Sums of prints times powers of one number; dividing by the first power makes a run's print free of its place.
+        powers = np.cumprod(np.full(len(n), GOLDEN))
+        prints = np.fromiter((xxhash.xxh3_64_intdigest(part[2].encode()) for part in parts), np.uint64, len(n))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(prints * powers, dtype=np.uint64)])
+        marks = (sums[last + 1] - sums[first]) * np.cumprod(np.full(len(n), UNGOLDEN))[first]
+        marks = (marks ^ (marks >> SHIFT)) * MIX
+        starts, stops = np.array([part[:2] for part in parts]).T
+        found.append(np.column_stack([marks.view(np.int64), starts[first], stops[last]]))
+    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 3), np.int64)
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[int], list[int]]:
+    """``text`` less the characters in ``spans``, the lines of which nothing is left, and those that lost a part."""
+    gone = np.zeros(len(text) + 1, np.int32)
+    starts, stops = np.array(spans).T
+    np.add.at(gone, starts, 1)
+    np.add.at(gone, np.minimum(stops, len(text)), -1)
+    inside = np.cumsum(gone) > 0
+    edges = [0, *(np.flatnonzero(inside[1:] != inside[:-1]) + 1).tolist(), len(text)]
+    stay = [(a, b) for a, b in zip(edges, edges[1:]) if a < b and not inside[a]]
+    lines, removed, cut, start, at = [], [], [], 0, 0
+    for number, line in enumerate(text.split("\n")):
+        stop, rest = start + len(line), []
+        while at < len(stay) and stay[at][1] <= start:
+            at += 1
+        k = at
+        while k < len(stay) and stay[k][0] < stop:
+            rest.append(text[max(start, stay[k][0]) : min(stop, stay[k][1])])
+            k += 1
+        left = "".join(rest)
+        if len(left) == len(line) or not line.strip():
+            lines.append(line)
+        elif left.strip():
+            lines.append(left.rstrip())
+            cut.append(number)
+        else:
+            removed.append(number)
+        start = stop + 1
+    return "\n".join(lines), removed, cut
 
 
 def line_print(line: str) -> int:
@@ -101,52 +174,68 @@ def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarra
     return out
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> DataFrame:
-    """Every row of ``docs`` with its text less repeated lines, and columns n_lines and removed_lines.
+def dedupe_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 100, short_chars: int = 20, ordinary: int = 10
+) -> DataFrame:
+    """Every row of ``docs`` with its text less what repeats, and columns n_lines, removed_lines and cut_lines.
+
+    Of what is alike, the first by doc_id and place stays. Alike are:
 
-    Lines of ``min_chars`` characters or more (over twice ``max_edits``) are
-    alike when at most ``max_edits`` edits apart, directly or through other
-    lines. Of a group of such lines the first by doc_id and line number
-    stays. Shorter lines, which ordinary texts share by chance, always stay.
-    removed_lines has the numbers, from 0, of lines taken out. Rows with the
-    same doc_id count as one document; rows without one take no part and keep
-    their lines. A null text stays null with no lines. Other columns are
-    handed through.
+    - lines of ``min_chars`` characters or more (over twice ``max_edits``), at
+      most ``max_edits`` edits apart, directly or through other lines;
+    - equal runs of neighbouring lines that have ``min_chars`` characters
+      together, also when wrapped at other places;
+    - equal lines of ``short_chars`` characters or more that over ``ordinary``
+      documents have. Texts share short lines by chance, but not so often.
+
+    removed_lines has the numbers, from 0, of lines taken out, and cut_lines
+    of those that lost a part. Rows with the same doc_id count as one
+    document; rows without one take no part and keep their lines. A null text
+    stays null with no lines. Other columns are handed through.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    spans = pa.list_(pa.struct([("print", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in this task give their keys once
+        as_rows = lambda found: [{"print": p, "start": a, "stop": b} for p, a, b in found]
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                numbers, prints, keys = [], [], []
+                long, keys, short, runs = [], [], [], []
                 for text in batch.column(1).to_pylist():
                     lines = long_lines(text or "", min_chars)
-                    marks = [line_print(line) for _, line in lines]
-                    numbers.append([number for number, _ in lines])
-                    prints.append(marks)
+                    marked = [(line_print(line), start, start + len(line)) for start, line in lines]
+                    long.append(as_rows(marked))
                     new = []
-                    for mark, (_, line) in zip(marks, lines):
+                    for (mark, _, _), (_, line) in zip(marked, lines):
                         new.append([] if mark in seen else np.array(segment_keys(line, max_edits), np.uint64).view(np.int64))
                         seen.add(mark)
                     keys.append(new)
+                    lines = long_lines(text or "", short_chars, min_chars)
+                    short.append(as_rows((line_print(line), start, start + len(line)) for start, line in lines if line.strip()))
+                    runs.append(passages(text or "", min_chars))
+                edges = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
+                table = np.concatenate([*runs, np.empty((0, 3), np.int64)])
+                columns = [pa.array(np.ascontiguousarray(c), f.type) for c, f in zip(table.T, spans.value_type)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
-                        pa.array(numbers, pa.list_(pa.int32())),
-                        pa.array(prints, pa.list_(pa.int64())),
+                        pa.array(long, spans),
                         pa.array(keys, pa.list_(pa.list_(pa.int64()))),
+                        pa.array(short, spans),
+                        pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(columns, fields=list(spans.value_type))),
                     ],
-                    names=["doc_id", "number", "print", "keys"],
+                    names=["doc_id", "long", "keys", "short", "runs"],
                 )
 
-    signed = saved(texts.mapInArrow(sign, "doc_id long, number array<int>, print array<long>, keys array<array<long>>"), "line-keys")
-    by_line = signed.select(F.explode(F.arrays_zip("print", "keys")).alias("line"))
+    kind = "array<struct<print:long,start:int,stop:int>>"
+    signed = saved(texts.mapInArrow(sign, f"doc_id long, long {kind}, keys array<array<long>>, short {kind}, runs {kind}"), "line-keys")
+    by_line = signed.select(F.explode(F.arrays_zip(F.col("long.print").alias("print"), "keys")).alias("line"))
     shared = saved(shared_keys(by_line.select(F.explode("line.keys").alias("key"), F.col("line.print").alias("id"))), "shared-keys")
 
     # The first document with a line hands over its text; only documents that hold such a line are read again.
-    placed = signed.select("doc_id", F.explode(F.arrays_zip("number", "print")).alias("line")).select("doc_id", "line.*")
-    holders = placed.groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    placed = lambda column: signed.select("doc_id", F.explode(column).alias("line")).select("doc_id", "line.*")
+    holders = placed("long").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
     asked = holders.join(shared.select(F.col("id").alias("print")).distinct(), "print", "left_semi")
     asked = asked.groupBy("doc_id").agg(F.collect_list("print").alias("prints"))  # a document's own lines at most
 
@@ -175,25 +264,44 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     allowed = lambda a, b: np.where(np.abs(a - b) <= max_edits, 4 * max_edits, -1)
     classes = link_classes(shared, items, allowed, lambda a, b: within_edits(a, b, max_edits))
 
-    placed = placed.join(classes.withColumnRenamed("id", "print"), "print", "left").withColumn("class_id", F.coalesce("class_id", "print"))
-    place = F.struct("doc_id", "number")
-    first = placed.groupBy("class_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = placed.join(first, "class_id").where(place != F.col("first")).groupBy("doc_id")
-    # A document's own lines at most.
-    gone = repeats.agg(F.sort_array(F.collect_set("number")).alias("_gone")).withColumnRenamed("doc_id", "_doc")
-
-    split = F.split("text", "\n", -1)
-    kept = F.filter(F.transform(split, lambda line, k: F.struct(k.alias("k"), line.alias("line"))), lambda x: ~F.array_contains("_gone", x.k))
-    rest = F.array_join(F.transform(kept, lambda x: x.line), "\n")
-    joined = docs.drop("n_lines", "removed_lines").join(gone, docs["doc_id"].cast("long") == F.col("_doc"), "left")
-    return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else c for c in docs.columns if c not in ("n_lines", "removed_lines")],
-        F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("_gone", F.array().cast("array<int>")).alias("removed_lines"),
+    long = placed("long").join(classes.withColumnRenamed("id", "print"), "print", "left").withColumn("print", F.coalesce("class_id", "print"))
+    place = F.struct("doc_id", "start")
+
+    def later(rows: DataFrame, many: Column) -> DataFrame:
+        first = rows.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.sum("fresh").alias("n_docs"))
+        return rows.join(first.where(many).select("print", "first"), "print").where(place != F.col("first")).select("doc_id", "start", "stop")
+
+    # A short line counts once for each document.
+    fresh = F.transform("short", lambda x, k: x.withField("fresh", (F.array_position("short.print", x["print"]) == k + 1).cast("int")))
+    whole = later(long.drop("class_id").withColumn("fresh", F.lit(1)), F.col("n") > 1)
+    repeats = whole.unionAll(later(placed("runs").withColumn("fresh", F.lit(1)), F.col("n") > 1)).unionAll(
+        later(placed(fresh), F.col("n_docs") > ordinary)
     )
+    # A document's own lines at most.
+    gone = repeats.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
+
+    own = [c for c in docs.columns if c not in ("n_lines", "removed_lines", "cut_lines")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
+                rows = []
+                for text, found in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
+                    done = without_spans(text, [(x["start"], x["stop"]) for x in found]) if text and found else (text, [], [])
+                    rows.append((0 if text is None else text.count("\n") + 1, *done))
+                n_lines, left, removed, parts = zip(*rows)
+                columns = [pa.array(left, batch.column(c).type) if c == "text" else batch.column(c) for c in own]
+                more = [pa.array(n_lines, pa.int64()), pa.array(removed, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*columns, *more], names=[*own, "n_lines", "removed_lines", "cut_lines"])
+
+    joined = docs.select(*own).join(gone, docs["doc_id"].cast("long") == F.col("_doc"), "left").drop("_doc")
+    schema = StructType([*docs.select(*own).schema.fields])
+    for name, kind in (("n_lines", LongType()), ("removed_lines", ArrayType(IntegerType())), ("cut_lines", ArrayType(IntegerType()))):
+        schema = schema.add(name, kind)
+    return joined.mapInArrow(cut, schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored document without the long lines that an earlier document or line has."""
+    """Every stored document without the lines and passages that an earlier document or line has."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return dedupe_lines(docs).select("doc_id", "n_lines", "removed_lines", "text")
+    return dedupe_lines(docs).select("doc_id", "n_lines", "removed_lines", "cut_lines", "text")

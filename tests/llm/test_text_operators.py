@@ -252,6 +252,18 @@ def test_later_copies_of_long_lines_go(spark, documents):
     assert rows[3].removed_lines == [0, 1] and rows[1].score == "extra"
 
 
+def test_wrapped_passages_and_common_short_lines_go(spark, documents):
+    words = [w.capitalize() if k % 6 == 0 else w for k, w in enumerate(prose(1, 60))]
+    wrapped = "\n".join(" ".join(words[k : k + 6]) for k in range(0, 60, 6))
+    again = "\n".join(" ".join(w.lower() for w in prose(2, 60)[k : k + 7]) for k in range(0, 60, 7))
+    texts = {1: f"One\n{wrapped}\nEnd", 2: f"Two\n{wrapped}\nStop", 3: " ".join(prose(2, 60)), 4: f"Four\n\n{again}\n\nLast"}
+    texts |= {k: f"Text {k}\nSubscribe to our news letter" for k in range(10, 22)}
+    texts |= {k: f"Text {k}\nSee you all again next week" for k in range(30, 40)}
+    rows = {r.doc_id: r.text for r in line_dedup.dedupe_lines(documents(texts.items())).collect()}
+    want = texts | {2: "Two\nStop", 4: "Four\n\n\nLast"} | {k: f"Text {k}" for k in range(11, 22)}
+    assert rows == want
+
+
 def test_benchmark_copies_are_found_with_edits(spark, documents):
     items = {k: prose(100 + k, 30) for k in range(5)}
     edited = [w if k % 9 else "other" for k, w in enumerate(items[1])]
