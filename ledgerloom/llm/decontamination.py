@@ -96,7 +96,9 @@ def find_benchmark_items(
     """Each pair of a document (doc_id, text) and a benchmark item (item_id, text) that it holds, copied or edited.
 
     Seeds are an item's three-word runs, less those that occur in over
-    ``rarity`` times as many documents as the item's median run. Where two
+    ``rarity`` times as many documents as a fifth of its runs do. Edited
+    copies, which keep more runs than that, thus never make their own runs
+    too common, however many they are. Where two
     or more seeds of an item lie close together in a whole text, alignment
     of the words decides: score is its share of a perfect match, at least
     ``min_score``. Case doesn't count. first_word and last_word bound the
@@ -133,7 +135,7 @@ def find_block(docs: DataFrame, items: DataFrame, min_score: float, rarity: floa
     for k in range(len(seeds.items)):
         mine = seeds.owner == k
         if mine.any():
-            rare[mine] = often[mine] <= rarity * max(1.0, np.median(often[mine]))
+            rare[mine] = often[mine] <= rarity * max(1.0, np.quantile(often[mine], 0.8, method="higher"))
     seeds.keep(rare)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -280,6 +280,14 @@ def test_benchmark_copies_are_found_with_edits(spark, documents):
     assert found[1, 0].score == 1 and (found[1, 0].first_word, found[1, 0].last_word) == (80, 109)
 
 
+def test_many_equal_edited_copies_of_a_benchmark_item_are_found(spark, documents):
+    item = prose(100, 20)
+    edited = " ".join(w if k % 5 else "other" for k, w in enumerate(item))
+    docs = documents([(0, " ".join(item)), *((k, edited) for k in range(1, 41))])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_benchmark_items(docs, items).collect()} == set(range(41))
+
+
 def test_repeated_words_equal_a_count_of_windows():
     draw = random.Random(5)
     for _ in range(200):
