@@ -1,9 +1,4 @@
-"""Shared fixtures: one local Spark session and the folders of stored tables.
-
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd;
-it has no default, so a run without it fails at once rather than reading
-some other data.
-"""
+"""Shared fixtures: one local Spark session and the folders of stored tables."""
 
 from __future__ import annotations
 
@@ -16,8 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from folders import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -33,7 +33,7 @@ def _tables(root):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_statement_family_matches_brute_force(spark, folder):
-    from conftest import data_dir
+    from folders import data_dir
 
     root = data_dir(folder)
     rows, anchors = _tables(root)
@@ -163,7 +163,7 @@ def test_split_into_pages_and_merge_restores_statement(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_restated_lines_match_plain_comparison(spark, folder):
-    from conftest import data_dir
+    from folders import data_dir
 
     root = data_dir(folder)
     rows, anchors = _tables(root)
@@ -216,7 +216,7 @@ def test_fetch_history_matches_plain_count(spark, odd):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_views_of_merged_statements_match_brute_force(spark, folder):
-    from conftest import data_dir
+    from folders import data_dir
 
     root = data_dir(folder)
     rows, anchors = _tables(root)
