@@ -26,10 +26,13 @@ PLACE_BITS = np.uint64((1 << 24) - 1)
 #: A text is read in pieces of so many bytes, so that places in a piece fit in PLACE_BITS.
 PIECE = 1 << 22
 MOST_SEEN = 300_000
-SPAN = "struct<start:long,stop:long>"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-SEED = "struct<key:long,at:long,first:long,last:long>"
-SEEDS = pa.list_(pa.struct([(name, pa.int64()) for name in ("key", "at", "first", "last")]))
+
+
+def signed_hash(part: bytes) -> int:
+    """A 64-bit hash as Spark's long type has it."""
+    number = xxhash.xxh3_64_intdigest(part)
+    return number - (number >> 63 << 64)
 
 
 def find_seeds(text: bytes, length: int) -> np.ndarray:
@@ -127,56 +130,65 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, block_rows: int
     equal none is earlier. Other columns are ignored. ``length`` is over 32
     and at most 255.
 
-    Copies of a seed with all its surroundings that a task has met before at
-    an earlier place are settled there, so a passage that very many documents
-    share reaches a sort only about once a task.
+    A seed's surroundings are all the strings that have their seed there.
+    Where they are equal as a whole, only the earliest are sorted and the
+    others are settled by hash, first within a task: a passage that very many
+    documents share is shuffled about once a task.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("print", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    known = texts.where("doc_id is not null")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, tuple[int, int]] = {}
+        seen: dict[tuple[int, int], tuple[int, int]] = {}
         for whole in batches:
-            for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
-                gone, left = [], []
+            for batch in (whole.slice(k, 200) for k in range(0, len(whole), 200)):
+                rows = []
                 for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch.column(1))):
-                    spans, seeds = [], []
-                    for seed in find_seeds(text, length).tolist():
-                        _, _, first, last = seed
-                        mark, place = xxhash.xxh3_128_digest(text[first : last + length]), (doc_id, first)
-                        if place > seen.get(mark, place):
-                            spans.append({"start": first, "stop": last + length})
-                            continue
-                        seen[mark] = place
-                        seeds.append(dict(zip(("key", "at", "first", "last"), seed)))
-                    if len(seen) > MOST_SEEN:
-                        seen.clear()
-                    gone.append(spans)
-                    left.append(seeds)
-                columns = [batch.column(0), batch.column(2), pa.array(gone, SPANS), pa.array(left, SEEDS)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "print", "gone", "seeds"])
-
-    signed = texts.where("doc_id is not null").mapInArrow(sign, f"doc_id long, print long, gone array<{SPAN}>, seeds array<{SEED}>")
-    signed = saved(signed, "seeds")
-    seeds = signed.select("doc_id", "print", F.inline("seeds"))
-    shared = seeds.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+                    for key, at, first, last in find_seeds(text, length).tolist():
+                        mark, place = signed_hash(text[first : last + length]), (doc_id, at)
+                        settled = place > seen.get((key, mark), place)
+                        if settled:
+                            key = mark ^ (at * 0x9E3779B9)  # spreads copies over the tasks
+                        else:
+                            seen[key, mark] = place
+                        rows.append((key, mark, doc_id, at, last - first, at - first, settled))
+                if len(seen) > MOST_SEEN:
+                    seen.clear()
+                columns = zip(*rows) if rows else [[]] * 7
+                types = [pa.int64()] * 4 + [pa.int16()] * 2 + [pa.bool_()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, types)], names=["key", "mark", "doc_id", "at", "more", "back", "settled"]
+                )
+
+    seeds = known.mapInArrow(sign, "key long, mark long, doc_id long, at long, more short, back short, settled boolean")
+    alike = Window.partitionBy("key", "settled")
+    judged = (
+        seeds.repartition("key")
+        .withColumn("later", F.col("settled") | (F.rank().over(Window.partitionBy("key", "settled", "mark").orderBy("doc_id", "at")) > 1))
+        .withColumn("several", F.min("mark").over(alike) != F.max("mark").over(alike))
+        .where("later or several")
+        .select("doc_id", "key", "mark", "later", (F.col("at") - F.col("back")).alias("first"), "more", "back")
+    )
+    judged = saved(judged, "seeds")
     # A document's own seeds at most.
-    asked = shared.groupBy("doc_id", "print").agg(F.collect_list(F.struct("key", "at", "first", "last")).alias("seeds"))
+    asked = judged.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("key", "mark", "first", "more", "back")).alias("seeds"))
 
-    names = ("key", "doc_id", "print", "at", "first", "last")
+    names = ("key", "doc_id", "at", "first", "last")
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
                 rows = []
-                for doc_id, mark, text, found in zip(*(batch.column(c).to_pylist() for c in range(2)), texts_of(batch.column(2)), batch.column(3).to_pylist()):
+                for doc_id, text, found in zip(batch.column(0).to_pylist(), texts_of(batch.column(1)), batch.column(2).to_pylist()):
                     for s in found:
-                        a = s["at"]
-                        rows.append((s["key"], doc_id, mark, a, s["first"], s["last"], text[a : s["last"] + length], text[s["first"] : a]))
-                columns = zip(*rows) if rows else [[]] * 8
-                types = [pa.int64()] * 6 + [pa.binary()] * 2
+                        first, at, last = s["first"], s["first"] + s["back"], s["first"] + s["more"]
+                        if signed_hash(text[first : last + length]) == s["mark"]:  # else of another text with this doc_id
+                            rows.append((s["key"], doc_id, at, first, last, text[at : last + length], text[first:at]))
+                columns = zip(*rows) if rows else [[]] * 7
+                types = [pa.int64()] * 5 + [pa.binary()] * 2
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[*names, "suffix", "before"])
 
-    suffixes = texts.join(asked, ["doc_id", "print"]).select("doc_id", "print", "text", "seeds").mapInArrow(
+    suffixes = known.join(asked, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
         surround, ", ".join(f"{c} long" for c in names) + ", suffix binary, before binary"
     )
 
@@ -198,29 +210,38 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, block_rows: int
     def spans_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
         if len(table) > 1:
             numbers = {c: table.column(c).to_numpy() for c in names}
-            found = later_strings(numbers, table.column("suffix").to_pylist(), table.column("before").to_pylist(), length)
-            columns = [numbers["doc_id"][found[:, 0]], numbers["print"][found[:, 0]], found[:, 1], found[:, 2]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "print", "start", "stop"])
+            suffix, before = table.column("suffix").to_pylist(), table.column("before").to_pylist()
+            found = later_strings(numbers, suffix, before, length)
+            marks = []
+            for row, start, stop in found.tolist():
+                first = int(numbers["first"][row])
+                marks.append(signed_hash((before[row] + suffix[row])[start - first : stop - first]))
+            columns = [numbers["doc_id"][found[:, 0]], found[:, 1], found[:, 2], marks]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "stop", "mark"])
 
     ordered = suffixes.repartition("key").sortWithinPartitions("key", "suffix")
-    spans = ordered.mapInArrow(induce, "doc_id long, print long, start long, stop long")
-    spans = saved(spans.unionAll(signed.select("doc_id", "print", F.inline("gone"))), "repeated-spans")
-    gone = spans.groupBy("doc_id", "print").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))  # as above
+    spans = ordered.mapInArrow(induce, "doc_id long, start long, stop long, mark long").unionAll(
+        judged.where("later").select("doc_id", "first", F.col("first") + F.col("more") + length, "mark")
+    )
+    gone = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "mark")).alias("gone"))  # as above
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
                 removed, kept, texts = [], [], texts_of(batch.column(1))
                 for text, found in zip(texts, batch.column(2).to_pylist()):
-                    spans = merged(np.array([(s["start"], s["stop"]) for s in found])).tolist() if found else []
+                    own = [(s["start"], s["stop"]) for s in found or () if signed_hash(text[s["start"] : s["stop"]]) == s["mark"]]
+                    spans = merged(np.array(own)).tolist() if own else []
                     edges = [0, *(edge for span in spans for edge in span), len(text)]
                     kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                     removed.append([{"start": a, "stop": b} for a, b in spans])
                 columns = [batch.column(0), pa.array(map(len, texts), pa.int64()), pa.array(removed, SPANS), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 
-    joined = texts.join(gone, ["doc_id", "print"], "left").select("doc_id", "text", "gone")
-    return joined.mapInArrow(cut_out, f"doc_id long, n_bytes long, removed array<{SPAN}>, kept binary")
+    joined = known.join(gone, "doc_id", "left").select("doc_id", "text", "gone")
+    alone = texts.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<struct<start:long,stop:long,mark:long>>").alias("gone"))
+    schema = "doc_id long, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary"
+    return joined.unionAll(alone).mapInArrow(cut_out, schema)
 
 
 def document_remainders(spark: SparkSession, sf_dir: str) -> DataFrame:
