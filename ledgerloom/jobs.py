@@ -11,14 +11,16 @@ which also cuts the lineage of the plan before later stages reuse it.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning, comparison, metrics, report, search
 from ledgerloom.operators import fetch as fetching
-from ledgerloom.plans import downloads, quality, statements
-from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS
+from ledgerloom.plans import downloads, history, quality, refresh, statements
+from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS, K
 from ledgerloom.session import checkpoint_dir, fresh_path
 from ledgerloom.sources import html, sinks, tables
 from ledgerloom.streaming import statements as stream
@@ -224,15 +226,30 @@ def core_profit_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.core_profit_metrics(facts, _rules(spark, root))
 
 
-def refresh_missing_companies(spark: SparkSession, root: str, added_path: str | None = None) -> DataFrame:
-    """Statements of the keys that are not saved yet, appended to the table at ``added_path`` (a new one by default)."""
-    return statements.refresh_saved_statements(
-        spark,
-        tables.read_table(spark, root, "statement_rows"),
-        _saved(spark, root),
-        _anchors(spark, root),
-        added_path or fresh_path(checkpoint_dir(spark), "added-statements"),
-    )
+def refresh_missing_companies(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """Statements of the keys that saved_facts lacks, each built once and kept in the statement store from then on."""
+    rows, saved = tables.read_table(spark, root, "statement_rows"), _saved(spark, root)
+    store = refresh.statement_store(spark, saved, root, store_path)
+    refresh.refresh_missing(store, rows, _anchors(spark, root))
+    return store.read().join(refresh.missing_keys(rows, saved), K, "left_semi").select(*FACT_COLUMNS)
+
+
+def refresh_changed_statements(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
+    """The statement store after statements fetched again since they were saved are rebuilt, and new ones added."""
+    store = refresh.statement_store(spark, _saved(spark, root), root, store_path)
+    refresh.refresh_changed(store, tables.read_table(spark, root, "statement_rows"), _anchors(spark, root))
+    return store.read()
+
+
+def statement_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every amount that stored pages have reported, with the time it stood there."""
+    return history.statement_revisions(tables.read_table(spark, root, "statement_rows"), _anchors(spark, root))
+
+
+def statements_as_of(spark: SparkSession, root: str, dates: list[datetime.datetime] | None = None) -> DataFrame:
+    """Statements as they stood on each of some dates, by default every half year from July 2025 to January 2027."""
+    rows = tables.read_table(spark, root, "statement_rows")
+    return history.statements_as_of(rows, _anchors(spark, root), history.DATES if dates is None else dates)
 
 
 def restated_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -250,12 +267,12 @@ def stream_build_statements(
 
     ``state`` and ``out`` are the folders for its progress and its statements
     (new ones by default); a run with the folders of an earlier one reads
-    only what has arrived since.
+    only what has arrived since and changes only the statements it touches.
     """
     base = checkpoint_dir(spark)
     return stream.run_statement_stream(
         spark,
-        tables.table_path(root, "statement_rows"),
+        tables.table_path(spark, root, "statement_rows"),
         tables.read_table(spark, root, "anchors"),
         state or fresh_path(base, "stream-state"),
         out or fresh_path(base, "stream-out"),

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -198,8 +197,6 @@ def statement_history_wide(facts: DataFrame, width: int = 10) -> DataFrame:
     return wide.select(*K, "line_no", "label", *cols)
 
 
-
-
 def locate_page_anchors(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     """First row of every anchor of the page's statement, on every page of ``rows``."""
     located = sections.locate_anchors(distinct_rows(rows), anchors)
@@ -256,42 +253,6 @@ def statement_coverage(rows: DataFrame, pattern: str = text.PERIOD_PATTERN, min_
     )
 
 
-def missing_statements(rows: DataFrame, saved: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Statements of the keys in ``rows`` that ``saved`` lacks; saved keys are never rebuilt.
-
-    Saved keys are dropped from the list of fetched pages, which is narrow and
-    has a row per fetch; table rows are then picked by page, so a company
-    that is fetched far more often than others never meets in one task.
-    """
-    pages = rows.select("page_id", *K).distinct()
-    wanted = pages.join(saved.select(*K).distinct(), K, "left_anti").select("page_id")
-    return build_statements_from_rows(rows.join(wanted, "page_id", "left_semi"), anchors)
-
-
-def refresh_saved_statements(
-    spark: SparkSession, rows: DataFrame, saved: DataFrame, anchors: DataFrame, added_path: str
-) -> DataFrame:
-    """Append the statements of keys that are in neither ``saved`` nor the table at ``added_path`` to that table.
-
-    Returns the rows appended. The first run creates the table. Each run
-    reads its keys afresh, so a second run, or a rerun after a stop that had
-    already committed its append, appends nothing. The new rows are written
-    once to a folder beside the table, so the append and the returned rows
-    agree.
-    """
-    known = saved.select(*K)
-    try:
-        known = known.unionByName(sinks.read_saved_statements(spark, added_path).select(*K))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    staged = fresh_path(added_path.rstrip("/") + "-staging", "refresh")
-    sinks.write_statements(missing_statements(rows, known, anchors), staged)
-    fresh = sinks.read_statements(spark, staged)
-    sinks.append_statements(fresh, added_path)
-    return fresh
-
-
 def restated_lines(built: DataFrame, saved: DataFrame) -> DataFrame:
     """Line periods whose amount differs between a saved statement and one built today.
 

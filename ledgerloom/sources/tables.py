@@ -15,15 +15,22 @@ from pyspark.sql import types as T
 from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS, TABLES
 
 
-def table_path(root: str, name: str) -> str:
+def file_status(spark: SparkSession, path: str):
+    """What the file system that ``path`` belongs to, shared or local, knows of it; None if it isn't there."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table `name` below the folder `root`."""
     plain = os.path.join(root, f"{name}.parquet")
-    return plain if os.path.exists(plain) or "://" in root else os.path.join(root, name)
+    return plain if file_status(spark, plain) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored table with its declared schema."""
-    return spark.read.schema(schema or TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(schema or TABLES[name]).parquet(table_path(spark, root, name))
 
 
 def scan_statements(

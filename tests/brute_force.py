@@ -208,3 +208,45 @@ def assign_sections(rows, anchor_rows):
         for p in info["pages"]
         for r in p["kept"]
     ]
+
+
+def statement_revisions(rows, anchor_rows):
+    """Every reported amount with the times between which it stood on its page."""
+    footers = defaultdict(list)
+    for a in anchor_rows:
+        if a["is_footer"]:
+            footers[a["statement"]].append(a)
+    fetches = defaultdict(dict)
+    for page_id, prs in by_page(distinct_rows(rows)).items():
+        r = prs[0]
+        at_time = fetches[r["company"], r["basis"], r["statement"], r["page_no"]]
+        if page_id > at_time.get(r["fetched_at"], (-1,))[0]:
+            at_time[r["fetched_at"]] = (page_id, prs)
+    out = []
+    for page, at_time in fetches.items():
+        counted = []
+        for fetched_at, (_, prs) in sorted(at_time.items()):
+            header = next((r for r in prs if is_header(r["cells"])), None)
+            if header is None or sum(1 for r in prs if compact(r["cells"])) < 5:
+                continue
+            found = locate(prs, footers[page[2]])
+            periods = compact(header["cells"])
+            values, seen = {}, defaultdict(int)
+            for r in prs:
+                kept = compact_keep_blanks(r["cells"])
+                after = r["row_no"] > header["row_no"] and not any(r["row_no"] >= f for f in found.values())
+                if not after or not kept or is_header(r["cells"]) or any("12 mths" in c for c in r["cells"]):
+                    continue
+                own = {p: kept[k + 1] for k, p in reversed(list(enumerate(periods))) if k + 1 < len(kept)}
+                own = {p: v for p, v in own.items() if v and kept[periods.index(p) + 1 :][:1] == [v]}
+                seen[kept[0]] += bool(own)
+                values |= {(kept[0], seen[kept[0]], p): parse_amount(v) for p, v in own.items()}
+            counted.append((fetched_at, values))
+        open_runs = {}
+        for fetched_at, values in [*counted, (None, {})]:
+            for line in [x for x, (amount, _) in open_runs.items() if x not in values or values[x] != amount]:
+                amount, since = open_runs.pop(line)
+                out.append((*page, *line, amount, since, fetched_at))
+            for line, amount in values.items():
+                open_runs.setdefault(line, (amount, fetched_at))
+    return out

@@ -7,8 +7,9 @@ from collections import Counter
 
 from ledgerloom import jobs
 from ledgerloom.plans import downloads
-from ledgerloom.schemas import STATEMENT_PAGES, STATEMENTS
+from ledgerloom.schemas import FACTS, PAGE, STATEMENT_PAGES, STATEMENT_ROWS, STATEMENTS, K
 from ledgerloom.sources import tables
+from ledgerloom.sources.versions import VersionedTable
 from ledgerloom.streaming.statements import run_statement_stream
 
 GOOD = '<div class="boxBg"><table class="table4"><tr><td>Sales</td><td>1</td></tr></table></div>'
@@ -59,4 +60,8 @@ def test_restarted_stream_goes_on_with_late_and_repeated_rows(spark, tiny, tmp_p
     assert Counter(map(tuple, built.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
     again = run_statement_stream(spark, source, anchors, state, out)
     assert again.count() == want.count()
-    assert spark.read.parquet(state + "/keys").select("batch_id").distinct().count() == 2
+    # The output table holds nothing but the statements, and the state only each page's latest fetch.
+    current = VersionedTable(spark, out, FACTS, K)
+    assert current.version().number == 3
+    held = VersionedTable(spark, state + "/rows", STATEMENT_ROWS, K).read()
+    assert held.groupBy(*PAGE).agg({"page_id": "max"}).count() == held.select("page_id").distinct().count()

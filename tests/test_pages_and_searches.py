@@ -109,17 +109,6 @@ def test_stream_matches_batch_build(spark, tiny):
     assert _rows(jobs.stream_build_statements(spark, tiny).select(*cols)) == _rows(jobs.build_statements(spark, tiny))
 
 
-def test_refresh_appends_unsaved_keys_once(spark, tiny, tmp_path):
-    built = jobs.merge_pages_sectioned(spark, tiny)
-    saved = spark.read.parquet(f"{tiny}/saved_facts.parquet").select(*K).distinct()
-    want = built.join(saved, K, "left_anti")
-    added = str(tmp_path / "added")
-    got = jobs.refresh_missing_companies(spark, tiny, added)
-    assert _rows(got.select(*want.columns)) == _rows(want)
-    assert jobs.refresh_missing_companies(spark, tiny, added).count() == 0
-    assert spark.read.parquet(added).count() == want.count() > 0
-
-
 def test_current_fetch_rows_falls_back_past_unusable_latest_fetch(spark):
     import datetime
 
