@@ -1,34 +1,40 @@
-"""Remove lines and passages that repeat earlier ones of the corpus, long lines also when a few edits apart."""
+"""Remove lines and passages that repeat earlier ones of the corpus, as they are or a few edits apart."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, saved, window_hashes
-from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys
+from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys, verified
 
 TOP = np.uint64(63)
+MOST_SEEN = 500_000
 UNGOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-#: Where one part of a text ends and the next starts: at each line end, or only where the next line doesn't go on in lower case.
-PART_ENDS = re.compile(r"\n"), re.compile(r"\n(?![^\S\n]*[a-zß-öø-ÿ])")
+#: A line end that isn't a mere wrap: the next line doesn't go on in lower case.
+PARAGRAPH_END = re.compile(r"\n(?![^\S\n]*[a-zß-öø-ÿ])")
+SENTENCE_END = re.compile(r"[.!?][^\S\n]+|\n")
+NUMBERS = re.compile(r"\d+")
 
 
-def long_lines(text: str, min_chars: int, below: float = float("inf")) -> list[tuple[int, str]]:
-    """Start and text of each line of at least ``min_chars`` and less than ``below`` characters."""
-    found, start = [], 0
-    for line in text.split("\n"):
-        if min_chars <= len(line) < below:
-            found.append((start, line))
-        start += len(line) + 1
-    return found
+def part_ends(text: str) -> tuple[list[int], list[int]]:
+    """Where parts of a text end: at the ends of paragraphs, and at those of lines and of some sentences.
+
+    Which sentences is for their last characters to say, so that a copied
+    passage is cut at the same places whatever stands around it.
+    """
+    fine = []
+    for m in SENTENCE_END.finditer(text):
+        if text[m.start()] == "\n" or xxhash.xxh3_64_intdigest(text[max(0, m.start() - 12) : m.start()].encode()) % 4 == 0:
+            fine.append(m.end())
+    return [m.end() for m in PARAGRAPH_END.finditer(text)], fine
 
 
 def passages(text: str, min_chars: int) -> np.ndarray:
@@ -38,11 +44,8 @@ def passages(text: str, min_chars: int) -> np.ndarray:
     a longer copied run cover all of it. White space doesn't count.
     """
     found = []
-    cuts: list[int] = []
-    for ends in PART_ENDS:
-        before, cuts = cuts, [0, *(m.end() for m in ends.finditer(text)), len(text)]
-        if cuts == before:
-            continue
+    for ends in part_ends(text):
+        cuts = [0, *ends, len(text)]
         parts = [(a, b, " ".join(text[a:b].split())) for a, b in zip(cuts, cuts[1:])]
         parts = [part for part in parts if part[2]]
         edges = np.cumsum([0, *(len(part[2]) for part in parts)])
@@ -99,26 +102,36 @@ def line_print(line: str) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(line.encode())).view(np.int64))
 
 
+def edits_for(length, max_edits: int):
+    """How many edits a line of some length, the shorter of two, may be away from another: one for each 50 characters."""
+    return np.minimum(max_edits, length // 50)
+
+
 def segment_keys(line: str, max_edits: int) -> list[int]:
-    """Keys of a line, of which every line within ``max_edits`` edits shares at least one.
+    """Keys of a line, of which every line within the edits allowed shares at least one if it has the same numbers.
 
     Cut into one segment more than there may be edits, a line keeps one
     segment whole. Each line looks for the segments of lines of its own and
     of shorter lengths, only at places that the edits on either side of a
-    segment can explain. Its own segments are among those.
+    segment can explain. Its own segments are among those. Lines that allow
+    no edits have no keys.
     """
     raw = line.encode() if line.isascii() else None
+    numbers = xxhash.xxh3_64_intdigest(" ".join(NUMBERS.findall(line)).encode())
     keys = []
     for gap in range(max_edits + 1):
         length = len(line) - gap
-        short, n_long = divmod(length, max_edits + 1)
+        edits = min(max_edits, length // 50)
+        if edits < max(1, gap):
+            continue
+        short, n_long = divmod(length, edits + 1)
         start = 0
-        for k in range(max_edits + 1):
-            size = short + (k >= max_edits + 1 - n_long)
-            left = max_edits - k
+        for k in range(edits + 1):
+            size = short + (k >= edits + 1 - n_long)
+            left = edits - k
             for at in range(max(0, start - k, start + gap - left), min(len(line) - size, start + k, start + gap + left) + 1):
                 part = line[at : at + size].encode() if raw is None else raw[at : at + size]
-                keys.append(xxhash.xxh3_64_intdigest(part, length * 16 + k))
+                keys.append(xxhash.xxh3_64_intdigest(part, numbers ^ (length * 16 + k)))
             start += size
     return keys
 
@@ -133,15 +146,15 @@ def length_blocks(lengths: np.ndarray, most_rows: int = 500, most_chars: int = 1
             start = end
 
 
-def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
-    """Whether each pair of texts, longer than ``max_edits``, is at most that many edits apart.
+def edit_distances(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
+    """The edit distance of each pair of texts longer than ``max_edits``; some larger number if it is over that.
 
     Bit-parallel edit distance in a band around the diagonal, for all pairs
     at once: each step reads one character of every right text, and a pair's
     bits hold how neighbouring distances in its band differ.
     """
     codes = lambda texts: [np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in texts]
-    out = np.zeros(len(left), bool)
+    out = np.zeros(len(left), np.int64)
     for rows in length_blocks(np.array([max(len(a), len(b)) for a, b in zip(left, right)], np.int64)):
         a, b = codes([left[k] for k in rows]), codes([right[k] for k in rows])
         n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
@@ -170,84 +183,121 @@ def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarra
             distance += np.where(k < n_b, step, 0)
             shifted = diagonal >> np.uint64(1)
             up, down = right_down | ~(shifted | right_up), shifted & right_up
-        out[rows] = (distance <= max_edits) & (np.abs(n_a - n_b) <= max_edits)
+        out[rows] = np.where(np.abs(n_a - n_b) <= max_edits, distance, max_edits + 1)
     return out
 
 
-def dedupe_lines(
-    docs: DataFrame, max_edits: int = 2, min_chars: int = 100, short_chars: int = 20, ordinary: int = 10
-) -> DataFrame:
+def within_edits(left: list[str], right: list[str], max_edits: int) -> np.ndarray:
+    """Whether each pair of lines has the same numbers and is no more edits apart than their length allows."""
+    most = edits_for(np.array([min(len(a), len(b)) for a, b in zip(left, right)], np.int64), max_edits)
+    same = np.array([NUMBERS.findall(a) == NUMBERS.findall(b) for a, b in zip(left, right)], bool)
+    return same & (edit_distances(left, right, max_edits) <= most)
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all ``taken``."""
+    while name.lower() in (other.lower() for other in taken):
+        name += "_"
+    return name
+
+
+def nearest_first(classes: DataFrame, firsts: DataFrame, items: DataFrame, allowed: Callable, max_edits: int) -> DataFrame:
+    """id and head: for each line in ``classes`` the earliest line that it is itself close to and that stays.
+
+    A class holds lines that are alike through others. Its earliest line
+    stays and takes those that are close to it; what is left goes on in the
+    same way, until no class has two lines.
+    """
+    open_lines = saved(classes.join(firsts.select(F.col("print").alias("id"), "first"), "id"), "alike-lines")
+    done = None
+    while True:
+        head = open_lines.groupBy("class_id").agg(F.min(F.struct("first", "id"))["id"].alias("head"), F.count("*").alias("n"))
+        pairs = open_lines.join(head.where("n > 1"), "class_id").where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b"))
+        near = saved(verified(pairs, items, allowed, lambda a, b: within_edits(a, b, max_edits)), "near-lines")
+        found = near.select(F.col("b").alias("id"), F.col("a").alias("head"))
+        done = found if done is None else done.unionAll(found)
+        rest = open_lines.join(found.select("id"), "id", "left_anti").join(head.select(F.col("head").alias("id")), "id", "left_anti")
+        open_lines = saved(rest, "alike-lines")
+        if open_lines.isEmpty():
+            return done
+
+
+def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> DataFrame:
     """Every row of ``docs`` with its text less what repeats, and columns n_lines, removed_lines and cut_lines.
 
     Of what is alike, the first by doc_id and place stays. Alike are:
 
-    - lines of ``min_chars`` characters or more (over twice ``max_edits``), at
-      most ``max_edits`` edits apart, directly or through other lines;
-    - equal runs of neighbouring lines that have ``min_chars`` characters
-      together, also when wrapped at other places;
-    - equal lines of ``short_chars`` characters or more that over ``ordinary``
-      documents have. Texts share short lines by chance, but not so often.
+    - lines that are equal, or have the same numbers and are one edit apart
+      for each 50 characters, ``max_edits`` at most. Each is compared with
+      the line that stays. They go if all their copies together have twice
+      ``min_chars`` characters or more: two of a long line, or many of a short
+      one, which texts may share by chance;
+    - equal runs of neighbouring lines or sentences that have ``min_chars``
+      characters together, also inside longer lines or when wrapped at other
+      places.
 
     removed_lines has the numbers, from 0, of lines taken out, and cut_lines
     of those that lost a part. Rows with the same doc_id count as one
     document; rows without one take no part and keep their lines. A null text
-    stays null with no lines. Other columns are handed through.
+    stays null with no lines. Other columns are handed through; where one has
+    the name of a new column, the new one gets an underscore behind it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     spans = pa.list_(pa.struct([("print", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in this task give their keys once
-        as_rows = lambda found: [{"print": p, "start": a, "stop": b} for p, a, b in found]
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                long, keys, short, runs = [], [], [], []
+                lines, keys, runs = [], [], []
                 for text in batch.column(1).to_pylist():
-                    lines = long_lines(text or "", min_chars)
-                    marked = [(line_print(line), start, start + len(line)) for start, line in lines]
-                    long.append(as_rows(marked))
-                    new = []
-                    for (mark, _, _), (_, line) in zip(marked, lines):
-                        new.append([] if mark in seen else np.array(segment_keys(line, max_edits), np.uint64).view(np.int64))
-                        seen.add(mark)
+                    start, own, new = 0, [], []
+                    for line in (text or "").split("\n"):
+                        if line.strip():
+                            mark = line_print(line)
+                            own.append({"print": mark, "start": start, "stop": start + len(line)})
+                            new.append([] if mark in seen else np.array(segment_keys(line, max_edits), np.uint64).view(np.int64))
+                            seen.add(mark)
+                        start += len(line) + 1
+                    lines.append(own)
                     keys.append(new)
-                    lines = long_lines(text or "", short_chars, min_chars)
-                    short.append(as_rows((line_print(line), start, start + len(line)) for start, line in lines if line.strip()))
                     runs.append(passages(text or "", min_chars))
+                if len(seen) > MOST_SEEN:
+                    seen.clear()
                 edges = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
                 table = np.concatenate([*runs, np.empty((0, 3), np.int64)])
                 columns = [pa.array(np.ascontiguousarray(c), f.type) for c, f in zip(table.T, spans.value_type)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
-                        pa.array(long, spans),
+                        pa.array(lines, spans),
                         pa.array(keys, pa.list_(pa.list_(pa.int64()))),
-                        pa.array(short, spans),
                         pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(columns, fields=list(spans.value_type))),
                     ],
-                    names=["doc_id", "long", "keys", "short", "runs"],
+                    names=["doc_id", "lines", "keys", "runs"],
                 )
 
     kind = "array<struct<print:long,start:int,stop:int>>"
-    signed = saved(texts.mapInArrow(sign, f"doc_id long, long {kind}, keys array<array<long>>, short {kind}, runs {kind}"), "line-keys")
-    by_line = signed.select(F.explode(F.arrays_zip(F.col("long.print").alias("print"), "keys")).alias("line"))
+    signed = saved(texts.mapInArrow(sign, f"doc_id long, lines {kind}, keys array<array<long>>, runs {kind}"), "line-keys")
+    by_line = signed.select(F.explode(F.arrays_zip(F.col("lines.print").alias("print"), "keys")).alias("line"))
     shared = saved(shared_keys(by_line.select(F.explode("line.keys").alias("key"), F.col("line.print").alias("id"))), "shared-keys")
 
-    # The first document with a line hands over its text; only documents that hold such a line are read again.
     placed = lambda column: signed.select("doc_id", F.explode(column).alias("line")).select("doc_id", "line.*")
-    holders = placed("long").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
-    asked = holders.join(shared.select(F.col("id").alias("print")).distinct(), "print", "left_semi")
-    asked = asked.groupBy("doc_id").agg(F.collect_list("print").alias("prints"))  # a document's own lines at most
+    place = F.struct("doc_id", "start")
+    lines = placed("lines")
+    firsts = lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.expr("stop - start")).alias("size"))
+    # The first document with a line hands over its text; only documents that hold such a line are read again.
+    wanted = saved(firsts.join(shared.select(F.col("id").alias("print")).distinct(), "print", "left_semi"), "wanted-lines")
+    asked = wanted.groupBy("first.doc_id").agg(F.collect_list("print").alias("prints"))  # a document's own lines at most
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
                 found: dict[int, str] = {}
                 for text, prints in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    wanted = set(prints)
-                    for _, line in long_lines(text or "", min_chars):
-                        mark = line_print(line)
-                        if mark in wanted:
+                    marks = set(prints)
+                    for line in (text or "").split("\n"):
+                        if len(line) >= 50 and (mark := line_print(line)) in marks:
                             found[mark] = line
                 pairs = [np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) for line in found.values()]
                 columns = [
@@ -258,45 +308,48 @@ def dedupe_lines(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "bits", "body"])
 
-    lines = texts.join(asked, "doc_id").select("text", "prints").mapInArrow(gather, "id long, size long, bits binary, body string")
-    items = saved(lines.dropDuplicates(["id"]), "lines")
-    # An edit changes at most two of a line's character pairs into two others.
-    allowed = lambda a, b: np.where(np.abs(a - b) <= max_edits, 4 * max_edits, -1)
-    classes = link_classes(shared, items, allowed, lambda a, b: within_edits(a, b, max_edits))
+    bodies = texts.join(asked, "doc_id").select("text", "prints").mapInArrow(gather, "id long, size long, bits binary, body string")
+    items = saved(bodies.dropDuplicates(["id"]), "lines")
 
-    long = placed("long").join(classes.withColumnRenamed("id", "print"), "print", "left").withColumn("print", F.coalesce("class_id", "print"))
-    place = F.struct("doc_id", "start")
+    def allowed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """An edit changes at most two of a line's character pairs into two others."""
+        most = edits_for(np.minimum(a, b), max_edits)
+        return np.where(np.abs(a - b) <= most, 4 * most, -1)
 
-    def later(rows: DataFrame, many: Column) -> DataFrame:
-        first = rows.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.sum("fresh").alias("n_docs"))
-        return rows.join(first.where(many).select("print", "first"), "print").where(place != F.col("first")).select("doc_id", "start", "stop")
-
-    # A short line counts once for each document.
-    fresh = F.transform("short", lambda x, k: x.withField("fresh", (F.array_position("short.print", x["print"]) == k + 1).cast("int")))
-    whole = later(long.drop("class_id").withColumn("fresh", F.lit(1)), F.col("n") > 1)
-    repeats = whole.unionAll(later(placed("runs").withColumn("fresh", F.lit(1)), F.col("n") > 1)).unionAll(
-        later(placed(fresh), F.col("n_docs") > ordinary)
-    )
+    classes = link_classes(shared, items, allowed, lambda a, b: within_edits(a, b, max_edits))
+    heads = nearest_first(classes, wanted, items, allowed, max_edits).withColumnRenamed("id", "print")
+
+    # Copies of one line can be very many; a saved table on the other side lets Spark split them over tasks.
+    counted = firsts.join(heads, "print", "left").withColumn("head", F.coalesce("head", "print"))
+    groups = counted.groupBy("head").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("chars"))
+    many = groups.where((F.col("n") > 1) & (F.col("chars") >= 2 * min_chars)).select("head", "first")
+    later_lines = saved(counted.select("print", "head").join(many, "head").select("print", "first"), "repeated-lines")
+    runs = placed("runs").groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later_runs = saved(runs.select("print", "first"), "repeated-runs")
+    repeats = [rows.join(later, "print").where(place != F.col("first")) for rows, later in ((lines, later_lines), (placed("runs"), later_runs))]
+    repeats = repeats[0].select("doc_id", "start", "stop").unionAll(repeats[1].select("doc_id", "start", "stop"))
+    own = docs.columns
+    number, gone = free_name("document", own), free_name("gone", own)
     # A document's own lines at most.
-    gone = repeats.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
+    repeats = repeats.groupBy(F.col("doc_id").alias(number)).agg(F.collect_list(F.struct("start", "stop")).alias(gone))
 
-    own = [c for c in docs.columns if c not in ("n_lines", "removed_lines", "cut_lines")]
+    new = [free_name(name, own) for name in ("n_lines", "removed_lines", "cut_lines")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
                 rows = []
-                for text, found in zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist()):
+                for text, found in zip(batch.column("text").to_pylist(), batch.column(gone).to_pylist()):
                     done = without_spans(text, [(x["start"], x["stop"]) for x in found]) if text and found else (text, [], [])
                     rows.append((0 if text is None else text.count("\n") + 1, *done))
                 n_lines, left, removed, parts = zip(*rows)
                 columns = [pa.array(left, batch.column(c).type) if c == "text" else batch.column(c) for c in own]
                 more = [pa.array(n_lines, pa.int64()), pa.array(removed, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays([*columns, *more], names=[*own, "n_lines", "removed_lines", "cut_lines"])
+                yield pa.RecordBatch.from_arrays([*columns, *more], names=[*own, *new])
 
-    joined = docs.select(*own).join(gone, docs["doc_id"].cast("long") == F.col("_doc"), "left").drop("_doc")
-    schema = StructType([*docs.select(*own).schema.fields])
-    for name, kind in (("n_lines", LongType()), ("removed_lines", ArrayType(IntegerType())), ("cut_lines", ArrayType(IntegerType()))):
+    joined = docs.join(repeats, docs["doc_id"].cast("long") == F.col(number), "left").drop(number)
+    schema = StructType([*docs.schema.fields])
+    for name, kind in zip(new, (LongType(), ArrayType(IntegerType()), ArrayType(IntegerType()))):
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)
 

@@ -239,9 +239,22 @@ def test_edit_join_equals_the_full_matrix(most):
         left.append("".join(a))
         right.append("".join(b))
     want = [edits(a, b) <= most for a, b in zip(left, right)]
-    assert line_dedup.within_edits(left, right, most).tolist() == want
-    for a, b, near in zip(left, right, want):
-        assert not near or set(line_dedup.segment_keys(a, most)) & set(line_dedup.segment_keys(b, most))
+    assert (line_dedup.edit_distances(left, right, most) <= most).tolist() == want
+    # Lines may be one edit apart for each 50 characters, and then share a key.
+    for k in range(0, 400, 5):
+        a, b = ("".join(x[k : k + draw.randint(3, 8)]) for x in (left, right))
+        want = edits(a, b) <= min(most, min(len(a), len(b)) // 50)
+        assert line_dedup.within_edits([a], [b], most).tolist() == [want]
+        assert not want or a == b or set(line_dedup.segment_keys(a, most)) & set(line_dedup.segment_keys(b, most))
+    line = "".join(left[:12])[:170]
+    for _ in range(200):
+        b = list(line[: draw.randint(49, 170)])
+        a = "".join(b)
+        for _ in range(min(most, (len(b) - 3) // 50)):
+            k = draw.randrange(len(b))
+            b[k : k + draw.randint(0, 1)] = draw.choices("abé", k=draw.randint(0, 1))
+        if a != "".join(b) and line_dedup.within_edits([a], ["".join(b)], most).all():
+            assert set(line_dedup.segment_keys(a, most)) & set(line_dedup.segment_keys("".join(b), most))
 
 
 def test_later_copies_of_long_lines_go(spark, documents):
@@ -258,12 +271,46 @@ def test_wrapped_passages_and_common_short_lines_go(spark, documents):
     again = "\n".join(" ".join(w.lower() for w in prose(2, 60)[k : k + 7]) for k in range(0, 60, 7))
     texts = {1: f"One\n{wrapped}\nEnd", 2: f"Two\n{wrapped}\nStop", 3: " ".join(prose(2, 60)), 4: f"Four\n\n{again}\n\nLast"}
     texts |= {k: f"Text {k}\nSubscribe to our news letter" for k in range(10, 22)}
-    texts |= {k: f"Text {k}\nSee you all again next week" for k in range(30, 40)}
+    texts |= {k: f"Text {k}\nSee you all again next week" for k in range(30, 35)}
     rows = {r.doc_id: r.text for r in line_dedup.dedupe_lines(documents(texts.items())).collect()}
     want = texts | {2: "Two\nStop", 4: "Four\n\n\nLast"} | {k: f"Text {k}" for k in range(11, 22)}
     assert rows == want
 
 
+def test_numbered_records_stay_and_each_removed_line_is_close_to_one_that_stays(spark, documents):
+    record = "the pump of hall {:04} was opened, cleaned and closed again without any other finding"
+    texts = {k: record.format(k) for k in range(1, 300)}
+    # Made up: every line is two edits from the next, so the last is far from the first.
+    line = " ".join(prose(11, 30))
+    chain = [line[: 2 * k].upper() + line[2 * k :] for k in range(8)]
+    texts |= {300 + k: text for k, text in enumerate(chain)}
+    rows = {r.doc_id: r.text for r in line_dedup.dedupe_lines(documents(texts.items())).collect()}
+    assert [k for k in range(1, 300) if rows[k] != texts[k]] == []
+    stay = [k for k in range(300, 308) if rows[k]]
+    assert stay[0] == 300 and 1 < len(stay) < 8
+    for k in range(300, 308):
+        near = line_dedup.edit_distances([texts[k]] * len(stay), [texts[x] for x in stay], 2) <= 2
+        assert k in stay or any(n and x < k for n, x in zip(near, stay))
+
+
+def test_copied_passages_inside_longer_lines_go(spark, documents):
+    sentences = lambda seed: " ".join(" ".join(prose(seed + k, 9)).capitalize() + "." for k in range(0, 4000, 100))
+    shared = sentences(7)
+    texts = {1: f"{sentences(1)} {shared} {sentences(2)}", 2: f"{sentences(3)} {shared} {sentences(4)}"}
+    rows = {r.doc_id: r.text for r in line_dedup.dedupe_lines(documents(texts.items())).collect()}
+    assert rows[1] == texts[1] and len(texts[2]) - len(rows[2]) > 0.7 * len(shared)
+    assert rows[2].startswith(sentences(3)) and rows[2].endswith(sentences(4))
+
+
+def test_columns_of_any_name_survive_line_dedup(spark):
+    names = ["gone", "document", "n_lines", "removed_lines", "cut_lines", "print", "start"]
+    line = " ".join(prose(5, 40))
+    rows = [(k, line, *names) for k in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{c} string" for c in names))
+    got = {r.doc_id: r for r in line_dedup.dedupe_lines(docs).collect()}
+    assert [got[2][c] for c in names] == names and (got[2].n_lines_, got[2].removed_lines_, got[2].cut_lines_) == (1, [0], [])
+
+
 def test_benchmark_copies_are_found_with_edits(spark, documents):
     items = {k: prose(100 + k, 30) for k in range(5)}
     edited = [w if k % 9 else "other" for k, w in enumerate(items[1])]
