@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long lines that occurred before; those with nothing else left go."""
     cut = dedupe_lines(docs)
-    left = cut.where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
+    left = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

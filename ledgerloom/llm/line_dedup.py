@@ -21,50 +21,73 @@ UNGOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 #: A line end that isn't a mere wrap: the next line doesn't go on in lower case.
 PARAGRAPH_END = re.compile(r"\n(?![^\S\n]*[a-zß-öø-ÿ])")
 SENTENCE_END = re.compile(r"[.!?][^\S\n]+|\n")
-NUMBERS = re.compile(r"\d+")
+#: Letters before the end of a sentence where a text is cut, about one sentence in four.
+CUT_AFTER = frozenset("gnry")
+NUMBERS = re.compile(r"[0-9]+")
 
 
 def part_ends(text: str) -> tuple[list[int], list[int]]:
     """Where parts of a text end: at the ends of paragraphs, and at those of lines and of some sentences.
 
-    Which sentences is for their last characters to say, so that a copied
-    passage is cut at the same places whatever stands around it.
+    Which sentences is for their last letter to say, so that a copied passage
+    is cut at the same places whatever stands around it.
     """
-    fine = []
-    for m in SENTENCE_END.finditer(text):
-        if text[m.start()] == "\n" or xxhash.xxh3_64_intdigest(text[max(0, m.start() - 12) : m.start()].encode()) % 4 == 0:
-            fine.append(m.end())
+    fine = [m.end() for m in SENTENCE_END.finditer(text) if text[m.start()] == "\n" or text[m.start() - 1] in CUT_AFTER]
     return [m.end() for m in PARAGRAPH_END.finditer(text)], fine
 
 
-def passages(text: str, min_chars: int) -> np.ndarray:
-    """Rows of print, start and stop of the shortest runs of neighbouring parts with ``min_chars`` characters or more.
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> SHIFT)) * MIX
+
+
+class Prints:
+    """Hashes of any runs of a sequence of hashes, free of their place: sums of hashes times powers of one number."""
+
+    def __init__(self, hashes: np.ndarray):
+        n = len(hashes) + 1
+        powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, GOLDEN)]))
+        self.back = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, UNGOLDEN)]))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
+
+    def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[stop] - self.sums[start]) * self.back[start])
+
+
+def passages(texts: list[str], min_chars: int) -> np.ndarray:
+    """Rows of text number, print, start and stop of the shortest runs of neighbouring parts with ``min_chars`` or more.
 
     There is a run from each part on and one up to each part, so those within
     a longer copied run cover all of it. White space doesn't count.
     """
     found = []
-    for ends in part_ends(text):
-        cuts = [0, *ends, len(text)]
-        parts = [(a, b, " ".join(text[a:b].split())) for a, b in zip(cuts, cuts[1:])]
-        parts = [part for part in parts if part[2]]
-        edges = np.cumsum([0, *(len(part[2]) for part in parts)])
-        if edges[-1] < min_chars:
+    all_ends = [part_ends(text) for text in texts]
+    for kind in range(2):
+        parts = []
+        for k, text in enumerate(texts):
+            cuts = [0, *all_ends[k][kind], len(text)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = " ".join(text[a:b].split())
+                if part:
+                    parts.append((k, a, b, len(part), xxhash.xxh3_64_intdigest(part.encode())))
+        if not parts:
             continue
-        n = np.arange(len(parts))
+        *places, prints = zip(*parts)
+        owner, starts, stops, sizes = np.array(places)
+        n = np.arange(len(owner))
+        edges = np.concatenate([[0], np.cumsum(sizes)])
         from_each = np.searchsorted(edges, edges[:-1] + min_chars) - 1
         to_each = np.searchsorted(edges, edges[1:] - min_chars, "right") - 1
-        first = np.concatenate([n[from_each < len(n)], to_each[to_each >= 0]])
-        last = np.concatenate([from_each[from_each < len(n)], n[to_each >= 0]])
-        # Sums of prints times powers of one number; dividing by the first power makes a run's print free of its place.
-        powers = np.cumprod(np.full(len(n), GOLDEN))
-        prints = np.fromiter((xxhash.xxh3_64_intdigest(part[2].encode()) for part in parts), np.uint64, len(n))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(prints * powers, dtype=np.uint64)])
-        marks = (sums[last + 1] - sums[first]) * np.cumprod(np.full(len(n), UNGOLDEN))[first]
-        marks = (marks ^ (marks >> SHIFT)) * MIX
-        starts, stops = np.array([part[:2] for part in parts]).T
-        found.append(np.column_stack([marks.view(np.int64), starts[first], stops[last]]))
-    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 3), np.int64)
+        whole = from_each < np.searchsorted(owner, owner, "right")
+        also = to_each >= np.searchsorted(owner, owner)
+        runs = np.unique(np.concatenate([n[whole] * len(n) + from_each[whole], to_each[also] * len(n) + n[also]]))
+        first, last = runs // len(n), runs % len(n)
+        marks = Prints(np.array(prints, np.uint64)).of(first, last + 1)
+        found.append(np.column_stack([owner[first], marks.view(np.int64), starts[first], stops[last]]))
+    table = np.concatenate([*found, np.empty((0, 4), np.int64)])
+    # A run of whole paragraphs may be found in both ways.
+    same = mixed(table[:, 1].view(np.uint64) + table[:, 0].astype(np.uint64) * GOLDEN) + table[:, 2].astype(np.uint64)
+    table = table[np.unique(same, return_index=True)[1]]
+    return table[np.argsort(table[:, 0], kind="stable")]
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[int], list[int]]:
@@ -107,33 +130,44 @@ def edits_for(length, max_edits: int):
     return np.minimum(max_edits, length // 50)
 
 
-def segment_keys(line: str, max_edits: int) -> list[int]:
-    """Keys of a line, of which every line within the edits allowed shares at least one if it has the same numbers.
+def segment_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the number of the line that each is from.
 
-    Cut into one segment more than there may be edits, a line keeps one
-    segment whole. Each line looks for the segments of lines of its own and
-    of shorter lengths, only at places that the edits on either side of a
-    segment can explain. Its own segments are among those. Lines that allow
-    no edits have no keys.
+    Two lines with the same numbers that are no more edits apart than their
+    length allows share a key. Cut into one segment more than there may be
+    edits, a line keeps one segment whole. Each line looks for the segments
+    of lines of its own and of shorter lengths, only at places that the edits
+    on either side of a segment can explain. Its own segments are among
+    those. Lines that allow no edits have no keys.
     """
-    raw = line.encode() if line.isascii() else None
-    numbers = xxhash.xxh3_64_intdigest(" ".join(NUMBERS.findall(line)).encode())
-    keys = []
+    codes = np.frombuffer("".join(f"{line}\n" for line in lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    sizes = np.array([len(line) for line in lines], np.int64)
+    offsets = np.cumsum(sizes + 1) - sizes - 1
+    letters = Prints(mixed(codes * GOLDEN))
+    digit = (codes >= ord("0")) & (codes <= ord("9"))
+    numeric = digit | np.concatenate([[False], digit[:-1]])  # with what ends each number
+    counts = np.concatenate([[0], np.cumsum(numeric)])
+    numbers = Prints(mixed(np.where(digit, codes, 1)[numeric] * GOLDEN)).of(counts[offsets], counts[offsets + sizes + 1])
+    keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for gap in range(max_edits + 1):
-        length = len(line) - gap
-        edits = min(max_edits, length // 50)
-        if edits < max(1, gap):
-            continue
-        short, n_long = divmod(length, edits + 1)
-        start = 0
-        for k in range(edits + 1):
-            size = short + (k >= edits + 1 - n_long)
-            left = edits - k
-            for at in range(max(0, start - k, start + gap - left), min(len(line) - size, start + k, start + gap + left) + 1):
-                part = line[at : at + size].encode() if raw is None else raw[at : at + size]
-                keys.append(xxhash.xxh3_64_intdigest(part, numbers ^ (length * 16 + k)))
-            start += size
-    return keys
+        allowed = edits_for(sizes - gap, max_edits)
+        for edits in range(max(1, gap), max_edits + 1):
+            rows = np.flatnonzero(allowed == edits)
+            length = sizes[rows] - gap
+            short, n_long = np.divmod(length, edits + 1)
+            start = np.zeros(len(rows), np.int64)
+            for k in range(edits + 1):
+                size, left = short + (k >= edits + 1 - n_long), edits - k
+                low = np.maximum(0, np.maximum(start - k, start + gap - left))
+                high = np.minimum(sizes[rows] - size, np.minimum(start + k, start + gap + left))
+                for step in range(2 * edits + 1):
+                    fits = low + step <= high
+                    at = (offsets[rows] + low + step)[fits]
+                    kind = (length[fits] * 16 + k).astype(np.uint64) * GOLDEN
+                    keys.append(mixed(letters.of(at, at + size[fits]) + kind + numbers[rows[fits]]))
+                    owners.append(rows[fits])
+                start += size
+    return np.concatenate(keys), np.concatenate(owners)
 
 
 def length_blocks(lengths: np.ndarray, most_rows: int = 500, most_chars: int = 1_000_000) -> Iterator[np.ndarray]:
@@ -243,44 +277,42 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     the name of a new column, the new one gets an underscore behind it.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    spans = pa.list_(pa.struct([("print", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]))
+
+    def listed(owner: np.ndarray, n: int, **columns: np.ndarray) -> pa.Array:
+        """For each of ``n`` rows the list of its structs; ``owner`` is sorted."""
+        edges = pa.array(np.searchsorted(owner, np.arange(n + 1)), pa.int32())
+        return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(list(map(pa.array, columns.values())), names=list(columns)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies in this task give their keys once
         for whole in batches:
-            for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
-                lines, keys, runs = [], [], []
-                for text in batch.column(1).to_pylist():
-                    start, own, new = 0, [], []
-                    for line in (text or "").split("\n"):
+            for batch in (whole.slice(k, 500) for k in range(0, len(whole), 500)):
+                texts = [text or "" for text in batch.column(1).to_pylist()]
+                lines, new = [], {}
+                for k, text in enumerate(texts):
+                    start = 0
+                    for line in text.split("\n"):
                         if line.strip():
                             mark = line_print(line)
-                            own.append({"print": mark, "start": start, "stop": start + len(line)})
-                            new.append([] if mark in seen else np.array(segment_keys(line, max_edits), np.uint64).view(np.int64))
-                            seen.add(mark)
+                            lines.append((k, mark, start, start + len(line)))
+                            if len(line) >= 50 and mark not in seen:
+                                seen.add(mark)
+                                new[mark] = k, line
                         start += len(line) + 1
-                    lines.append(own)
-                    keys.append(new)
-                    runs.append(passages(text or "", min_chars))
                 if len(seen) > MOST_SEEN:
                     seen.clear()
-                edges = pa.array(np.cumsum([0, *map(len, runs)]), pa.int32())
-                table = np.concatenate([*runs, np.empty((0, 3), np.int64)])
-                columns = [pa.array(np.ascontiguousarray(c), f.type) for c, f in zip(table.T, spans.value_type)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0),
-                        pa.array(lines, spans),
-                        pa.array(keys, pa.list_(pa.list_(pa.int64()))),
-                        pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(columns, fields=list(spans.value_type))),
-                    ],
-                    names=["doc_id", "lines", "keys", "runs"],
-                )
-
-    kind = "array<struct<print:long,start:int,stop:int>>"
-    signed = saved(texts.mapInArrow(sign, f"doc_id long, lines {kind}, keys array<array<long>>, runs {kind}"), "line-keys")
-    by_line = signed.select(F.explode(F.arrays_zip(F.col("lines.print").alias("print"), "keys")).alias("line"))
-    shared = saved(shared_keys(by_line.select(F.explode("line.keys").alias("key"), F.col("line.print").alias("id"))), "shared-keys")
+                keys, line = segment_keys([x[1] for x in new.values()], max_edits)
+                order = np.argsort(line, kind="stable")
+                key, line = keys[order].view(np.int64), line[order]
+                holder, marks = np.array([x[0] for x in new.values()], np.int64), np.array([*new], np.int64)
+                lines, runs = np.array(lines, np.int64).reshape(-1, 4), passages(texts, min_chars)
+                spans = [listed(t[:, 0], len(texts), print=t[:, 1], start=t[:, 2], stop=t[:, 3]) for t in (lines, runs)]
+                columns = [batch.column(0), spans[0], listed(holder[line], len(texts), key=key, id=marks[line]), spans[1]]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lines", "keys", "runs"])
+
+    kind = "array<struct<print:long,start:long,stop:long>>"
+    signed = saved(texts.mapInArrow(sign, f"doc_id long, lines {kind}, keys array<struct<key:long,id:long>>, runs {kind}"), "line-keys")
+    shared = saved(shared_keys(signed.select(F.inline("keys"))), "shared-keys")
 
     placed = lambda column: signed.select("doc_id", F.explode(column).alias("line")).select("doc_id", "line.*")
     place = F.struct("doc_id", "start")

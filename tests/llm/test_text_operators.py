@@ -227,6 +227,11 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
+def share_key(a: str, b: str, most: int) -> bool:
+    keys, lines = line_dedup.segment_keys([a, "between 12 34", b], most)
+    return bool(set(keys[lines == 0].tolist()) & set(keys[lines == 2].tolist()))
+
+
 @pytest.mark.parametrize("most", [1, 2, 3])
 def test_edit_join_equals_the_full_matrix(most):
     draw, left, right = random.Random(most), [], []
@@ -245,7 +250,7 @@ def test_edit_join_equals_the_full_matrix(most):
         a, b = ("".join(x[k : k + draw.randint(3, 8)]) for x in (left, right))
         want = edits(a, b) <= min(most, min(len(a), len(b)) // 50)
         assert line_dedup.within_edits([a], [b], most).tolist() == [want]
-        assert not want or a == b or set(line_dedup.segment_keys(a, most)) & set(line_dedup.segment_keys(b, most))
+        assert not want or a == b or share_key(a, b, most)
     line = "".join(left[:12])[:170]
     for _ in range(200):
         b = list(line[: draw.randint(49, 170)])
@@ -254,7 +259,7 @@ def test_edit_join_equals_the_full_matrix(most):
             k = draw.randrange(len(b))
             b[k : k + draw.randint(0, 1)] = draw.choices("abé", k=draw.randint(0, 1))
         if a != "".join(b) and line_dedup.within_edits([a], ["".join(b)], most).all():
-            assert set(line_dedup.segment_keys(a, most)) & set(line_dedup.segment_keys("".join(b), most))
+            assert share_key(a, "".join(b), most)
 
 
 def test_later_copies_of_long_lines_go(spark, documents):
