@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
@@ -18,24 +19,11 @@ from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys, verif
 TOP = np.uint64(63)
 MOST_SEEN = 500_000
 UNGOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-#: A line end that isn't a mere wrap: the next line doesn't go on in lower case.
-PARAGRAPH_END = re.compile(r"\n(?![^\S\n]*[a-zß-öø-ÿ])")
-SENTENCE_END = re.compile(r"[.!?][^\S\n]+|\n")
-#: Letters before the end of a sentence where a text is cut, about one sentence in four.
-CUT_AFTER = frozenset("gnry")
+#: Where sentences and paragraphs end. A line end before a small letter is a mere wrap.
+PART_END = re.compile(r"[.!?]\s+|[。！？]\s*|\n(?![^\S\n]*[a-zß-öø-ÿ])")
 NUMBERS = re.compile(r"[0-9]+")
 
 
-def part_ends(text: str) -> tuple[list[int], list[int]]:
-    """Where parts of a text end: at the ends of paragraphs, and at those of lines and of some sentences.
-
-    Which sentences is for their last letter to say, so that a copied passage
-    is cut at the same places whatever stands around it.
-    """
-    fine = [m.end() for m in SENTENCE_END.finditer(text) if text[m.start()] == "\n" or text[m.start() - 1] in CUT_AFTER]
-    return [m.end() for m in PARAGRAPH_END.finditer(text)], fine
-
-
 def mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> SHIFT)) * MIX
 
@@ -54,40 +42,43 @@ class Prints:
 
 
 def passages(texts: list[str], min_chars: int) -> np.ndarray:
-    """Rows of text number, print, start and stop of the shortest runs of neighbouring parts with ``min_chars`` or more.
+    """Rows of text number, print, start and stop of the shortest runs of neighbouring sentences with ``min_chars`` or more.
 
-    There is a run from each part on and one up to each part, so those within
-    a longer copied run cover all of it. White space doesn't count.
+    There is a run from each sentence on and one up to each, so those within
+    a longer copied passage cover all of it. White space doesn't count.
     """
-    found = []
-    all_ends = [part_ends(text) for text in texts]
-    for kind in range(2):
-        parts = []
-        for k, text in enumerate(texts):
-            cuts = [0, *all_ends[k][kind], len(text)]
-            for a, b in zip(cuts, cuts[1:]):
-                part = " ".join(text[a:b].split())
-                if part:
-                    parts.append((k, a, b, len(part), xxhash.xxh3_64_intdigest(part.encode())))
-        if not parts:
-            continue
-        *places, prints = zip(*parts)
-        owner, starts, stops, sizes = np.array(places)
-        n = np.arange(len(owner))
-        edges = np.concatenate([[0], np.cumsum(sizes)])
-        from_each = np.searchsorted(edges, edges[:-1] + min_chars) - 1
-        to_each = np.searchsorted(edges, edges[1:] - min_chars, "right") - 1
-        whole = from_each < np.searchsorted(owner, owner, "right")
-        also = to_each >= np.searchsorted(owner, owner)
-        runs = np.unique(np.concatenate([n[whole] * len(n) + from_each[whole], to_each[also] * len(n) + n[also]]))
-        first, last = runs // len(n), runs % len(n)
-        marks = Prints(np.array(prints, np.uint64)).of(first, last + 1)
-        found.append(np.column_stack([owner[first], marks.view(np.int64), starts[first], stops[last]]))
-    table = np.concatenate([*found, np.empty((0, 4), np.int64)])
-    # A run of whole paragraphs may be found in both ways.
-    same = mixed(table[:, 1].view(np.uint64) + table[:, 0].astype(np.uint64) * GOLDEN) + table[:, 2].astype(np.uint64)
-    table = table[np.unique(same, return_index=True)[1]]
-    return table[np.argsort(table[:, 0], kind="stable")]
+    parts = []
+    for k, text in enumerate(texts):
+        cuts = [0, *(m.end() for m in PART_END.finditer(text)), len(text)]
+        for a, b in zip(cuts, cuts[1:]):
+            part = " ".join(text[a:b].split())
+            if part:
+                parts.append((k, a, b, len(part), xxhash.xxh3_64_intdigest(part.encode())))
+    if not parts:
+        return np.empty((0, 4), np.int64)
+    *places, prints = zip(*parts)
+    owner, starts, stops, sizes = np.array(places)
+    n = np.arange(len(owner))
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    from_each = np.searchsorted(edges, edges[:-1] + min_chars) - 1
+    to_each = np.searchsorted(edges, edges[1:] - min_chars, "right") - 1
+    whole = from_each < np.searchsorted(owner, owner, "right")
+    also = to_each >= np.searchsorted(owner, owner)
+    runs = np.unique(np.concatenate([n[whole] * len(n) + from_each[whole], to_each[also] * len(n) + n[also]]))
+    first, last = runs // len(n), runs % len(n)
+    marks = Prints(np.array(prints, np.uint64)).of(first, last + 1)
+    return np.column_stack([owner[first], marks.view(np.int64), starts[first], stops[last]])
+
+
+def repeated_here(runs: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Which rows of ``passages`` have an equal one at an earlier place of these texts."""
+    doc, start = doc_ids[runs[:, 0]], runs[:, 2]
+    order = np.lexsort((start, doc, runs[:, 1]))
+    new = np.concatenate([[True], np.diff(runs[order, 1]) != 0])[: len(runs)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    out = np.zeros(len(runs), bool)
+    out[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    return out
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[int], list[int]]:
@@ -266,9 +257,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
       the line that stays. They go if all their copies together have twice
       ``min_chars`` characters or more: two of a long line, or many of a short
       one, which texts may share by chance;
-    - equal runs of neighbouring lines or sentences that have ``min_chars``
-      characters together, also inside longer lines or when wrapped at other
-      places.
+    - equal runs of neighbouring sentences that have ``min_chars`` characters
+      together, also inside longer lines or when wrapped at other places.
 
     removed_lines has the numbers, from 0, of lines taken out, and cut_lines
     of those that lost a part. Rows with the same doc_id count as one
@@ -276,7 +266,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     stays null with no lines. Other columns are handed through; where one has
     the name of a new column, the new one gets an underscore behind it.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    text_mark = F.xxhash64(F.col("text").cast("string"))  # tells apart texts that have the same doc_id
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_mark.alias("text_mark")).where("doc_id is not null")
 
     def listed(owner: np.ndarray, n: int, **columns: np.ndarray) -> pa.Array:
         """For each of ``n`` rows the list of its structs; ``owner`` is sorted."""
@@ -306,15 +297,17 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
                 key, line = keys[order].view(np.int64), line[order]
                 holder, marks = np.array([x[0] for x in new.values()], np.int64), np.array([*new], np.int64)
                 lines, runs = np.array(lines, np.int64).reshape(-1, 4), passages(texts, min_chars)
-                spans = [listed(t[:, 0], len(texts), print=t[:, 1], start=t[:, 2], stop=t[:, 3]) for t in (lines, runs)]
-                columns = [batch.column(0), spans[0], listed(holder[line], len(texts), key=key, id=marks[line]), spans[1]]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lines", "keys", "runs"])
+                later = repeated_here(runs, batch.column(0).to_numpy())
+                spans = [listed(t[:, 0], len(texts), print=t[:, 1], start=t[:, 2], stop=t[:, 3]) for t in (lines, runs[~later], runs[later])]
+                columns = [batch.column(0), batch.column(2), *spans, listed(holder[line], len(texts), key=key, id=marks[line])]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_mark", "lines", "runs", "later_runs", "keys"])
 
     kind = "array<struct<print:long,start:long,stop:long>>"
-    signed = saved(texts.mapInArrow(sign, f"doc_id long, lines {kind}, keys array<struct<key:long,id:long>>, runs {kind}"), "line-keys")
+    spans = f"lines {kind}, runs {kind}, later_runs {kind}"
+    signed = saved(texts.mapInArrow(sign, f"doc_id long, text_mark long, {spans}, keys array<struct<key:long,id:long>>"), "line-keys")
     shared = saved(shared_keys(signed.select(F.inline("keys"))), "shared-keys")
 
-    placed = lambda column: signed.select("doc_id", F.explode(column).alias("line")).select("doc_id", "line.*")
+    placed = lambda column: signed.select("doc_id", "text_mark", F.inline(column))
     place = F.struct("doc_id", "start")
     lines = placed("lines")
     firsts = lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.expr("stop - start")).alias("size"))
@@ -356,14 +349,15 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     groups = counted.groupBy("head").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("chars"))
     many = groups.where((F.col("n") > 1) & (F.col("chars") >= 2 * min_chars)).select("head", "first")
     later_lines = saved(counted.select("print", "head").join(many, "head").select("print", "first"), "repeated-lines")
-    runs = placed("runs").groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later_runs = saved(runs.select("print", "first"), "repeated-runs")
-    repeats = [rows.join(later, "print").where(place != F.col("first")) for rows, later in ((lines, later_lines), (placed("runs"), later_runs))]
-    repeats = repeats[0].select("doc_id", "start", "stop").unionAll(repeats[1].select("doc_id", "start", "stop"))
+    repeated_lines = placed("lines").join(later_lines, "print").where(place != F.col("first"))
+    # A batch of texts hands over each passage once, so one that very many texts share is no large group.
+    in_turn = F.rank().over(Window.partitionBy("print").orderBy("doc_id", "start"))
+    repeated_runs = placed("runs").withColumn("turn", in_turn).where("turn > 1")
+    repeats = reduce(DataFrame.unionAll, [t.select("doc_id", "text_mark", "start", "stop") for t in (repeated_lines, repeated_runs, placed("later_runs"))])
     own = docs.columns
-    number, gone = free_name("document", own), free_name("gone", own)
+    number, mark, gone = free_name("document", own), free_name("mark", own), free_name("gone", own)
     # A document's own lines at most.
-    repeats = repeats.groupBy(F.col("doc_id").alias(number)).agg(F.collect_list(F.struct("start", "stop")).alias(gone))
+    repeats = repeats.groupBy(F.col("doc_id").alias(number), F.col("text_mark").alias(mark)).agg(F.collect_list(F.struct("start", "stop")).alias(gone))
 
     new = [free_name(name, own) for name in ("n_lines", "removed_lines", "cut_lines")]
 
@@ -379,7 +373,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
                 more = [pa.array(n_lines, pa.int64()), pa.array(removed, pa.list_(pa.int32())), pa.array(parts, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays([*columns, *more], names=[*own, *new])
 
-    joined = docs.join(repeats, docs["doc_id"].cast("long") == F.col(number), "left").drop(number)
+    same_text = (docs["doc_id"].cast("long") == F.col(number)) & (text_mark == F.col(mark))
+    joined = docs.join(repeats, same_text, "left").drop(number, mark)
     schema = StructType([*docs.schema.fields])
     for name, kind in zip(new, (LongType(), ArrayType(IntegerType()), ArrayType(IntegerType()))):
         schema = schema.add(name, kind)

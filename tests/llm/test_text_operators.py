@@ -307,6 +307,12 @@ def test_copied_passages_inside_longer_lines_go(spark, documents):
     assert rows[2].startswith(sentences(3)) and rows[2].endswith(sentences(4))
 
 
+def test_texts_with_the_same_id_lose_only_their_own_lines(spark, documents):
+    line, other = " ".join(prose(1, 40)), " ".join(prose(2, 50))
+    rows = line_dedup.dedupe_lines(documents([(1, line), (2, f"{line}\nend"), (2, other)])).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == sorted([(1, line), (2, "end"), (2, other)])
+
+
 def test_columns_of_any_name_survive_line_dedup(spark):
     names = ["gone", "document", "n_lines", "removed_lines", "cut_lines", "print", "start"]
     line = " ".join(prose(5, 40))
