@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
-from ledgerloom.operators import cleaning, comparison, metrics, report, search
+from ledgerloom.operators import cleaning, comparison, metrics, report, search, totals
 from ledgerloom.operators import fetch as fetching
-from ledgerloom.plans import downloads, history, quality, refresh, statements
+from ledgerloom.plans import downloads, history, identity, quality, refresh, statements
 from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS, K
 from ledgerloom.session import checkpoint_dir, fresh_path
 from ledgerloom.sources import html, sinks, tables
@@ -252,6 +252,11 @@ def statements_as_of(spark: SparkSession, root: str, dates: list[datetime.dateti
     return history.statements_as_of(rows, _anchors(spark, root), history.DATES if dates is None else dates)
 
 
+def match_renamed_lines(spark: SparkSession, root: str, min_periods: int = 3) -> DataFrame:
+    """Lines that a statement has reported under an old and a new label."""
+    return identity.match_renamed_lines(tables.read_table(spark, root, "statement_rows"), min_periods)
+
+
 def restated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Saved line periods whose amounts today's pages restate, add or drop."""
     built = statements.build_statements_from_rows(
@@ -347,6 +352,11 @@ def resolve_companies(spark: SparkSession, root: str) -> DataFrame:
     return search.resolve_companies(tables.read_table(spark, root, "search_pages"))
 
 
+def same_company_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored company key with the main key of its company, across renames."""
+    return identity.same_company_keys(tables.read_table(spark, root, "statement_pages"), unwrap_result_url(spark, root))
+
+
 def plan_page_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Statement pages to download next: those never fetched and those whose latest fetch failed."""
     return downloads.plan_page_fetches(
@@ -443,6 +453,11 @@ def unbalanced_balance_sheets(spark: SparkSession, root: str, tolerance: float =
     return quality.unbalanced_balance_sheets(_saved(spark, root), tolerance)
 
 
+def infer_missing_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing amounts of saved statements that their totals leave just one value for."""
+    return totals.infer_missing_amounts(_saved(spark, root))
+
+
 def near_miss_labels(spark: SparkSession, root: str) -> DataFrame:
     """Reported lines that the metrics miss only because their label is spelled differently."""
     current = fetching.keep_current(tables.read_table(spark, root, "statement_rows"))

@@ -146,12 +146,21 @@ def test_page_cut_inside_a_tag_gives_clean_cells():
         assert table_rows(page) == [["Sales", "81.72"]]
 
 
+def test_rows_around_a_nested_table_keep_all_their_cells():
+    from ledgerloom.sources.html import table_rows
+
+    # A made-up page with a note table inside a cell, the second time not closed.
+    page = '<div class="boxBg"><table class="table4"><tr><td>Sales<table><tr><td>net<td>x</table></td><td>12</td><td>13</tr>'
+    assert table_rows(page + "<tr><td>Tax<td>1</table>") == [["Salesnetx", "12", "13"], ["net", "x"], ["Tax", "1"]]
+    assert table_rows(page + "<tr><td>Tax<table><tr><td>a</div><tr><td>b") == [["Salesnetx", "12", "13"], ["net", "x"], ["Taxa"], ["a"]]
+
+
 def test_csv_keeps_text_as_it_is(spark, tmp_path):
     from ledgerloom.schemas import REPORT
     from ledgerloom.sources import sinks
 
     # Made-up texts that plain CSV damages.
-    texts = [" padded ", 'a "quote", comma', "back\\slash\\", "line\nbreak", "", None]
+    texts = [" padded ", 'a "quote", comma', "back\\slash\\", "line\nbreak", "old\rbreak", "#", "\\N", "", None]
     named = {f.name: f.dataType for f in REPORT.fields}
     text_column = next(c for c in ("raw", "label") if c in named)
     values = [{c: None for c in named} | {text_column: t, "company": "acme", "row_no": k} for k, t in enumerate(texts)]
@@ -159,6 +168,8 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     sinks.write_report(df, str(tmp_path / "report"), "csv", True)
     back = sinks.read_report(spark, str(tmp_path / "report"), "csv").orderBy("row_no")
     assert [r[text_column] for r in back.collect()] == texts
+    lines = "".join(f.read_text() for f in (tmp_path / "report").rglob("*.csv"))
+    assert ',"",' in lines and ",," in lines
     fact = "company string, basis string, statement string, line_no int, label string, period_no int, raw string, filled boolean"
     lines = spark.createDataFrame([("acme", "standalone", "ratios", k, "x", 0, t, False) for k, t in enumerate(texts)], fact)
     sinks.export_statement_grid(lines, str(tmp_path / "grid"))
