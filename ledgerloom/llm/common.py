@@ -1,30 +1,15 @@
-"""Helpers the text operators share: words, hashes, and tables saved between steps."""
+"""Helpers the text operators share: words and hashes."""
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
-
-from ledgerloom.session import checkpoint_dir, fresh_path
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 SHIFT = np.uint64(31)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
-
-    Cuts the lineage at a table that every executor can reach, so losing an
-    executor never repeats the work before it.
-    """
-    spark = df.sparkSession
-    path = fresh_path(checkpoint_dir(spark), name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, saved, texts_of, window_hashes, word_hashes
+from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, texts_of, window_hashes, word_hashes
 from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys
+from ledgerloom.session import saved
 
 SMALLEST_BAND = 8
 

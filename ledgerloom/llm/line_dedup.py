@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, saved, window_hashes
+from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, window_hashes
 from ledgerloom.llm.link_classes import bitmap, link_classes, shared_keys, verified
+from ledgerloom.session import saved
 
 TOP = np.uint64(63)
 MOST_SEEN = 500_000

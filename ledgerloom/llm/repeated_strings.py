@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, saved, texts_of
+from ledgerloom.llm.common import GOLDEN, MIX, SHIFT, texts_of
+from ledgerloom.session import saved
 
 SEED_BYTES = 32
 PLACE_BITS = np.uint64((1 << 24) - 1)
