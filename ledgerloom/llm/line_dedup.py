@@ -20,8 +20,6 @@ from ledgerloom.session import saved
 TOP = np.uint64(63)
 MOST_SEEN = 500_000
 UNGOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-#: Where sentences and paragraphs end. A line end before a small letter is a mere wrap.
-PART_END = re.compile(r"[.!?]\s+|[。！？]\s*|\n(?![^\S\n]*[a-zß-öø-ÿ])")
 NUMBERS = re.compile(r"[0-9]+")
 
 
@@ -42,33 +40,59 @@ class Prints:
         return mixed((self.sums[stop] - self.sums[start]) * self.back[start])
 
 
+def sentence_ends(letters: np.ndarray, place: np.ndarray, lines: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """Which of ``letters``, numbers of those before a gap, end a sentence or a paragraph.
+
+    ``letters`` are all but white space, with their ``place`` in the text;
+    ``lines`` counts the line ends up to each place. A single line end before
+    a small letter is a mere wrap.
+    """
+    after = letters[np.minimum(gaps + 1, len(letters) - 1)]
+    small = ((after >= ord("a")) & (after <= ord("z"))) | ((after >= ord("ß")) & (after <= ord("ÿ")) & (after != ord("÷")))
+    broken = lines[np.append(place, len(lines))[gaps + 1] - 1] - lines[place[gaps]]
+    stop = np.isin(letters[gaps], [ord(c) for c in ".!?"])
+    full = np.flatnonzero(np.isin(letters, [ord(c) for c in "。！？"])) if letters.max() > 0x3000 else gaps[:0]
+    return np.concatenate([gaps[stop | (broken > 1) | ((broken == 1) & ~small)], full])
+
+
 def passages(texts: list[str], min_chars: int) -> np.ndarray:
     """Rows of text number, print, start and stop of the shortest runs of neighbouring sentences with ``min_chars`` or more.
 
     There is a run from each sentence on and one up to each, so those within
-    a longer copied passage cover all of it. White space doesn't count.
+    a longer copied passage cover all of it. How much white space lies
+    between words doesn't count.
     """
-    parts = []
-    for k, text in enumerate(texts):
-        cuts = [0, *(m.end() for m in PART_END.finditer(text)), len(text)]
-        for a, b in zip(cuts, cuts[1:]):
-            part = " ".join(text[a:b].split())
-            if part:
-                parts.append((k, a, b, len(part), xxhash.xxh3_64_intdigest(part.encode())))
-    if not parts:
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    place = np.flatnonzero((codes > 32) & (codes != 0xA0) & (codes != 0x3000))
+    if not len(place):
         return np.empty((0, 4), np.int64)
-    *places, prints = zip(*parts)
-    owner, starts, stops, sizes = np.array(places)
+    letters = codes[place]
+    text_stops = np.cumsum([len(text) for text in texts])
+    gap = np.diff(place, append=len(codes)) > 1
+    ends = np.zeros(len(place) + 1, bool)
+    ends[np.searchsorted(place, text_stops) - 1] = True  # for texts before the first letter, that is the place behind all
+    ends[sentence_ends(letters, place, np.cumsum(codes == 10, dtype=np.int32), np.flatnonzero(gap))] = True
+    last = np.flatnonzero(ends[:-1])
+    first = np.concatenate([[0], last[:-1] + 1])
+    owner = np.searchsorted(text_stops, place[first], "right")
+    starts = place[first]
+    stops = np.minimum(np.append(starts[1:], len(codes)), text_stops[owner])
+
     n = np.arange(len(owner))
-    edges = np.concatenate([[0], np.cumsum(sizes)])
+    both = np.append(first, len(place))
+    edges = both + np.concatenate([[0], np.cumsum(gap)])[both]  # a gap counts as one character
     from_each = np.searchsorted(edges, edges[:-1] + min_chars) - 1
     to_each = np.searchsorted(edges, edges[1:] - min_chars, "right") - 1
     whole = from_each < np.searchsorted(owner, owner, "right")
     also = to_each >= np.searchsorted(owner, owner)
-    runs = np.unique(np.concatenate([n[whole] * len(n) + from_each[whole], to_each[also] * len(n) + n[also]]))
-    first, last = runs // len(n), runs % len(n)
-    marks = Prints(np.array(prints, np.uint64)).of(first, last + 1)
-    return np.column_stack([owner[first], marks.view(np.int64), starts[first], stops[last]])
+    runs = np.sort(np.concatenate([n[whole] * len(n) + from_each[whole], to_each[also] * len(n) + n[also]]))
+    runs = runs[np.diff(runs, prepend=-1) != 0]
+    a, b = runs // len(n), runs % len(n)
+    content = memoryview(letters.tobytes())
+    prints = [xxhash.xxh3_64_intdigest(content[4 * x : 4 * y]) for x, y in zip(first.tolist(), both[1:].tolist())]
+    marks = Prints(np.array(prints, np.uint64)).of(a, b + 1)
+    offset = (text_stops - [len(text) for text in texts])[owner[a]]
+    return np.column_stack([owner[a], marks.view(np.int64), starts[a] - offset, stops[b] - offset])
 
 
 def repeated_here(runs: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -84,13 +108,13 @@ def repeated_here(runs: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[int], list[int]]:
     """``text`` less the characters in ``spans``, the lines of which nothing is left, and those that lost a part."""
-    gone = np.zeros(len(text) + 1, np.int32)
-    starts, stops = np.array(spans).T
-    np.add.at(gone, starts, 1)
-    np.add.at(gone, np.minimum(stops, len(text)), -1)
-    inside = np.cumsum(gone) > 0
-    edges = [0, *(np.flatnonzero(inside[1:] != inside[:-1]) + 1).tolist(), len(text)]
-    stay = [(a, b) for a, b in zip(edges, edges[1:]) if a < b and not inside[a]]
+    stay, reach = [], 0
+    for first, last in sorted(spans):
+        if first > reach:
+            stay.append((reach, first))
+        reach = max(reach, last)
+    if reach < len(text):
+        stay.append((reach, len(text)))
     lines, removed, cut, start, at = [], [], [], 0, 0
     for number, line in enumerate(text.split("\n")):
         stop, rest = start + len(line), []
@@ -299,11 +323,12 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
                 holder, marks = np.array([x[0] for x in new.values()], np.int64), np.array([*new], np.int64)
                 lines, runs = np.array(lines, np.int64).reshape(-1, 4), passages(texts, min_chars)
                 later = repeated_here(runs, batch.column(0).to_numpy())
-                spans = [listed(t[:, 0], len(texts), print=t[:, 1], start=t[:, 2], stop=t[:, 3]) for t in (lines, runs[~later], runs[later])]
+                places = lambda t: {"start": t[:, 2].astype(np.int32), "stop": t[:, 3].astype(np.int32)}
+                spans = [listed(t[:, 0], len(texts), print=t[:, 1], **places(t)) for t in (lines, runs[~later], runs[later])]
                 columns = [batch.column(0), batch.column(2), *spans, listed(holder[line], len(texts), key=key, id=marks[line])]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_mark", "lines", "runs", "later_runs", "keys"])
 
-    kind = "array<struct<print:long,start:long,stop:long>>"
+    kind = "array<struct<print:long,start:int,stop:int>>"
     spans = f"lines {kind}, runs {kind}, later_runs {kind}"
     signed = saved(texts.mapInArrow(sign, f"doc_id long, text_mark long, {spans}, keys array<struct<key:long,id:long>>"), "line-keys")
     shared = saved(shared_keys(signed.select(F.inline("keys"))), "shared-keys")
@@ -312,8 +337,11 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
     place = F.struct("doc_id", "start")
     lines = placed("lines")
     firsts = lines.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first(F.expr("stop - start")).alias("size"))
+    compared = shared.select(F.col("id").alias("print"), F.lit(True).alias("compared")).distinct()
+    # Lines that occur once and are like no other need nothing more.
+    firsts = saved(firsts.join(compared, "print", "left").where("n > 1 or compared"), "first-lines")
+    wanted = firsts.where("compared")
     # The first document with a line hands over its text; only documents that hold such a line are read again.
-    wanted = saved(firsts.join(shared.select(F.col("id").alias("print")).distinct(), "print", "left_semi"), "wanted-lines")
     asked = wanted.groupBy("first.doc_id").agg(F.collect_list("print").alias("prints"))  # a document's own lines at most
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -366,8 +394,11 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
         for whole in batches:
             for batch in (whole.slice(k, 1000) for k in range(0, len(whole), 1000)):
                 rows = []
-                for text, found in zip(batch.column("text").to_pylist(), batch.column(gone).to_pylist()):
-                    done = without_spans(text, [(x["start"], x["stop"]) for x in found]) if text and found else (text, [], [])
+                edges = batch.column(gone).offsets.to_numpy()
+                spans = list(zip(*(column.to_pylist() for column in batch.column(gone).flatten().flatten())))
+                edges = (edges - edges[0]).tolist()
+                for text, a, b in zip(batch.column("text").to_pylist(), edges, edges[1:]):
+                    done = without_spans(text, spans[a:b]) if text and a < b else (text, [], [])
                     rows.append((0 if text is None else text.count("\n") + 1, *done))
                 n_lines, left, removed, parts = zip(*rows)
                 columns = [pa.array(left, batch.column(c).type) if c == "text" else batch.column(c) for c in own]
@@ -375,7 +406,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 100) -> D
                 yield pa.RecordBatch.from_arrays([*columns, *more], names=[*own, *new])
 
     same_text = (docs["doc_id"].cast("long") == F.col(number)) & (text_mark == F.col(mark))
-    joined = docs.join(repeats, same_text, "left").drop(number, mark)
+    # Repeats grow with the corpus, so they are never sent to every executor.
+    joined = docs.join(repeats.hint("merge"), same_text, "left").drop(number, mark)
     schema = StructType([*docs.schema.fields])
     for name, kind in zip(new, (LongType(), ArrayType(IntegerType()), ArrayType(IntegerType()))):
         schema = schema.add(name, kind)
