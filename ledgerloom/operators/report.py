@@ -162,7 +162,8 @@ def template_fill_by_position(
         F.col("amount"),
     )
     sheet_cells = cells.where((F.col("sheet") == sheet) & (F.col("col_no") >= 3))
-    rows = slice_template(cells.where(F.col("sheet") == sheet)).select("row_no", "label")
+    # A bound label's row ends one part and starts the next.
+    rows = slice_template(cells.where(F.col("sheet") == sheet)).select("row_no", "label").distinct()
     layout = sheet_cells.join(rows, "row_no").withColumn("position", F.col("col_no") - 3)
     companies = facts.select("company", "basis").distinct()
     grid = with_fixed_rows(companies, layout)

@@ -302,8 +302,10 @@ def current_fetch_rows(pages: DataFrame) -> DataFrame:
     checkpoint_dir(pages.sparkSession)
     first = html.extract_table_rows(latest).checkpoint(eager=True)
     answered = first.select(*PAGE).distinct()
-    rest = with_html.join(latest.select("page_id"), "page_id", "left_anti").join(answered, PAGE, "left_anti")
-    return first.unionByName(html.extract_table_rows(rest.select(*pages.columns)))
+    # Fetches are chosen from narrow columns; their HTML is joined once.
+    older = with_html.select("page_id", *PAGE).join(latest.select("page_id"), "page_id", "left_anti")
+    wanted = older.join(answered, PAGE, "left_anti").select("page_id")
+    return first.unionByName(html.extract_table_rows(with_html.join(wanted, "page_id", "left_semi")))
 
 
 def report_from_pages(

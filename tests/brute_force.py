@@ -188,6 +188,58 @@ def build_statements(rows, anchor_rows):
     return out
 
 
+def build_statements_outer(rows, anchor_rows):
+    """Rows of the merge that takes headers by position and leaves gaps empty."""
+    prepared = prepared_keys(rows, anchor_rows)
+    keys = defaultdict(list)
+    for prs in by_page(current_rows(rows)).values():
+        k = tuple(prs[0][c] for c in ("company", "basis", "statement"))
+        left = {}
+        for r in prs:
+            if compact(r["cells"]):
+                left.setdefault(tuple(compact(r["cells"])), r["row_no"])
+        if len(left) < 2:
+            continue
+        periods, body = [*left][1], [*left.items()][2:]
+        anchors = [a for a in anchor_rows if a["statement"] == k[2]]
+        found, footers = locate(prs, anchors), {a["anchor_no"] for a in anchors if a["is_footer"]}
+        common = prepared[k]["common"] if k in prepared else set()
+        end = min([row for no, row in found.items() if no in footers], default=float("inf"))
+        cuts = [(row, no) for no, row in found.items() if no in common - footers]
+        lines, seen, sections = {}, defaultdict(int), set()
+        for cells, row_no in body:
+            if cells[0] == periods[0] or row_no >= end:
+                continue
+            section = max([cut for cut in cuts if cut[0] <= row_no], default=(0, 0))[1]
+            seen[section, cells[0]] += 1
+            line = (cells[0], seen[section, cells[0]])
+            lines.setdefault(line, []).append((section, section not in sections, cells[1:]))
+            sections.add(section)
+        keys[k].append((prs[0]["page_no"], periods, lines))
+    out = []
+    for k, pages in keys.items():
+        pages.sort(key=lambda p: p[0])
+        slots, merged = {}, defaultdict(list)
+        for page_no, periods, _ in pages:
+            for pos, period in enumerate(periods):
+                slots.setdefault(period, (page_no, pos))
+        for rank, (page_no, _, lines) in enumerate(p for p in pages if p[2]):
+            for line, entries in lines.items():
+                merged[line] += [(section, min(rank, 2) if lead else 2, page_no, values) for section, lead, values in entries]
+        order = sorted(merged, key=lambda x: (min(e[0] for e in merged[x]), min(e[1] for e in merged[x]), x[0].encode(), x[1]))
+        for line_no, line in enumerate(order, 1):
+            entries = merged[line]
+            head = (*k, min(e[0] for e in entries), *line, line_no)
+            if not any(e[3] for e in entries):
+                out.append((*head, None, None, None, None, False))
+                continue
+            for period_no, (period, (page_no, pos)) in enumerate(slots.items()):
+                values = min(((e[0], e[3]) for e in entries if e[2] == page_no), key=lambda e: e[0], default=(0, ()))[1]
+                raw = values[pos] if pos < len(values) else None
+                out.append((*head, period_no, period, raw, parse_amount(raw), False))
+    return out
+
+
 def order_lines(rows, anchor_rows):
     out = []
     for k, (_, _, order) in lines_of(prepared_keys(rows, anchor_rows)).items():
