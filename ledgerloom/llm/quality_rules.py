@@ -15,7 +15,10 @@ from ledgerloom.llm.common import GOLDEN, texts_of, window_hashes
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
-EDGE_MARKS = b".,;:!?\"'()"
+EDGE_MARKS = ".,;:!?\"'()"
+#: Lengths of the word beginnings that are learnt beside whole words, which end in WORD_END.
+BEGINNINGS = range(5, 9)
+WORD_END = "$"
 UPPER = bytes(range(65, 91))
 DIGITS = b"0123456789"
 
@@ -35,9 +38,29 @@ FEATURES = {
     "digit_share": 0,
     "words_per_line": 0,
     "flagged_words": -1,
+    "flagged_share": -1,
 }
 
 
+class FlaggedWords:
+    """Tells whether a word is one of some whole words (ending in WORD_END) or has one of some beginnings."""
+
+    def __init__(self, marks: list[str] = []):
+        self.marks = frozenset(marks)
+        self.heads = frozenset(mark.removesuffix(WORD_END)[: BEGINNINGS[0]] for mark in marks)
+
+    def __contains__(self, word: str) -> bool:
+        if word[: BEGINNINGS[0]] not in self.heads:
+            return False
+        return word + WORD_END in self.marks or any(word[:k] in self.marks for k in BEGINNINGS if k <= len(word))
+
+    def count(self, words: set[bytes]) -> int:
+        """How many of some words are flagged; case and marks around a word don't count."""
+        if not self.marks:
+            return 0
+        return sum(word.strip(EDGE_MARKS) in self for word in b" ".join(words).decode(errors="replace").lower().split(" "))
+
+
 def repeated_window_words(words: list[bytes], size: int = 8) -> int:
     """How many words lie in a ``size``-word window that occurs twice or more, first occurrence included."""
     if len(words) < size + 1:
@@ -61,15 +84,12 @@ def repeated_window_words(words: list[bytes], size: int = 8) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
-def text_statistics(text: bytes, flagged: frozenset[bytes]) -> tuple[int, ...]:
+def text_statistics(text: bytes, flagged: FlaggedWords) -> tuple[int, ...]:
     """The statistics of one UTF-8 text, in the order of STATISTICS_SCHEMA after doc_id."""
     words = text.split()
     solid = text.translate(None, SPACES)
     lines = [line for line in text.split(b"\n") if line.strip()]
     distinct = set(words)
-    bad = 0
-    if flagged:
-        bad = sum(word.lower().strip(EDGE_MARKS) in flagged for word in distinct)
     return (
         len(words),
         len(solid.translate(None, CONTINUATION)),
@@ -80,11 +100,11 @@ def text_statistics(text: bytes, flagged: frozenset[bytes]) -> tuple[int, ...]:
         len(distinct),
         len(solid) - len(solid.translate(None, UPPER)),
         len(solid) - len(solid.translate(None, DIGITS)),
-        bad,
+        flagged.count(distinct),
     )
 
 
-def statistics_table(texts: list[bytes], flagged: frozenset[bytes]) -> dict[str, np.ndarray]:
+def statistics_table(texts: list[bytes], flagged: FlaggedWords) -> dict[str, np.ndarray]:
     """The statistics of texts, one array per column of STATISTICS_SCHEMA after doc_id."""
     names = [f.split()[0] for f in STATISTICS_SCHEMA.split(", ")][1:]
     rows = [text_statistics(text, flagged) for text in texts]
@@ -92,7 +112,7 @@ def statistics_table(texts: list[bytes], flagged: frozenset[bytes]) -> dict[str,
 
 
 def document_statistics(
-    docs: DataFrame, flagged: frozenset[bytes] = frozenset(), more: Callable | None = None, more_schema: str = ""
+    docs: DataFrame, flagged: FlaggedWords = FlaggedWords(), more: Callable | None = None, more_schema: str = ""
 ) -> DataFrame:
     """Statistics of every whole text, one row per row of ``docs`` (doc_id, text).
 
@@ -131,6 +151,7 @@ def feature_matrix(table) -> np.ndarray:
             table["n_digits"] / chars,
             table["n_words"] / lines,
             table["n_flagged_words"],
+            table["n_flagged_words"] / np.maximum(table["n_distinct_words"], 1),
         ]
     ).astype(np.float64)
 
@@ -254,23 +275,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> Da
     return texts.join(F.broadcast(chosen), "doc_id")  # bounded by max_labelled rows
 
 
-def flagged_words(sample: DataFrame, min_share: float = 0.05, min_lift: float = 20.0) -> frozenset[bytes]:
-    """Words of at least ``min_share`` of the toxic sample texts, ``min_lift`` times rarer in the others."""
+def flagged_words(sample: DataFrame, min_share: float = 0.01, min_lift: float = 10.0) -> FlaggedWords:
+    """Words and word beginnings that toxic texts of the sample hold ``min_lift`` times as often as the others.
+
+    ``min_share`` of the toxic texts, five at least, must hold one. That is
+    low enough for a language with few of the toxic texts, and beginnings
+    unite the forms of an inflected word.
+    """
     totals = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, others = totals[0] or 0, totals[1] or 0
     if not toxic or not others:
-        return frozenset()
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))))
-    counted = sample.select("toxic", word.alias("word")).groupBy("word").agg(
+        return FlaggedWords()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
+    whole = F.transform(words, lambda word: F.concat(word, F.lit(WORD_END)))
+    starts = [F.transform(F.filter(words, lambda w: F.length(w) >= k), lambda w: F.substring(w, 1, k)) for k in BEGINNINGS]
+    marks = F.explode(F.array_distinct(F.concat(whole, *starts)))
+    counted = sample.select("toxic", marks.alias("mark")).groupBy("mark").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     )
     found = counted.where(
-        (F.col("bad") >= max(3, min_share * toxic)) & (F.col("bad") / toxic >= min_lift * F.col("good") / others)
+        (F.col("bad") >= max(5, min_share * toxic)) & (F.col("bad") / toxic >= min_lift * F.col("good") / others)
     )
-    return frozenset(row.word.encode() for row in found.select("word").collect())
+    return FlaggedWords([row.mark for row in found.select("mark").collect()])
 
 
-def fit_verdict(docs: DataFrame, labels: DataFrame, max_labelled: int, min_score: float) -> tuple[frozenset[bytes], Callable]:
+def fit_verdict(docs: DataFrame, labels: DataFrame, max_labelled: int, min_score: float) -> tuple[FlaggedWords, Callable]:
     """The flagged words and a function from a batch's statistics to base_failed, score and kept."""
     sample = labelled_sample(docs, labels, max_labelled)
     flagged = flagged_words(sample)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 from collections import Counter
@@ -346,6 +347,47 @@ def test_many_equal_edited_copies_of_a_benchmark_item_are_found(spark, documents
     assert {r.doc_id for r in decontamination.find_benchmark_items(docs, items).collect()} == set(range(41))
 
 
+def test_benchmark_search_equals_aligning_every_item_with_every_text(spark, documents):
+    draw = random.Random(3)
+    common = [f"w{k}" for k in range(40)]
+    items = {k: [draw.choice(common) if draw.random() < 0.4 else f"r{draw.randrange(3000)}" for _ in range(n)] for k, n in enumerate([2, 3, 4, 5, 7, 10, 10, 15, 20, 30, 45] * 4)}
+    texts = {}
+    for doc_id in range(400):
+        words = list(items[doc_id % len(items)])
+        for _ in range(draw.randrange(1 + len(words) // 2)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.choice([0, 1, 1, 1])] = draw.choice([["new"], ["new"], []])
+            words = words or ["new"]
+        texts[doc_id] = draw.choices(common, k=30) + words + draw.choices(common, k=30)
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    found = decontamination.find_benchmark_items(documents([(k, " ".join(w)) for k, w in texts.items()]), table)
+    found = {(r.doc_id, r.item_id) for r in found.collect()}
+    code = lambda words: decontamination.word_hashes([w.encode() for w in words])
+    whole = {
+        (d, k)
+        for (d, text), (k, item) in itertools.product(((d, code(t)) for d, t in texts.items()), ((k, code(w)) for k, w in items.items()))
+        if decontamination.best_alignment(item, text)[0] >= max(len(item), 2 * min(len(item), 5))
+    }
+    assert len(whole) > 250 and found <= whole and len(found) >= 0.98 * len(whole), (len(found), len(whole))
+
+
+def test_a_ten_word_item_with_three_changed_words_is_found(spark, documents):
+    item = prose(100, 10)
+    text = " ".join("other" if k in (2, 5, 8) else w for k, w in enumerate(item))
+    table = spark.createDataFrame([(1, " ".join(item)), (2, "alone")], "item_id long, text string")
+    found = decontamination.find_benchmark_items(documents([(1, text), (2, "all alone here")]), table).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 1, 0.55)]
+
+
+def test_an_opening_phrase_shared_by_items_causes_no_alignments(monkeypatch):
+    code = lambda words: decontamination.word_hashes([w.encode() for w in words])
+    opening = prose(1, 6)
+    seeds = decontamination.Seeds([(k, code(opening + [f"{k}-{j}" for j in range(24)])) for k in range(2000)], 0.5)
+    seeds.keep_rare({})
+    monkeypatch.setattr(decontamination, "best_alignment", lambda item, text: pytest.fail("aligned"))
+    assert list(seeds.matches(code(prose(2, 50) + opening + prose(3, 50)))) == []
+
+
 def test_repeated_words_equal_a_count_of_windows():
     draw = random.Random(5)
     for _ in range(200):
@@ -376,6 +418,23 @@ def test_quality_verdicts_follow_held_out_labels(spark, sf001):
     assert clean.kept.mean() > 0.97 and both[both.quality == 0].kept.mean() < 0.1
 
 
+def test_toxic_documents_go_in_every_language(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, known = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    judged = quality_rules.judge_quality(docs, known.where("doc_id % 4 != 1"))
+    held = judged.join(docs.select("doc_id", "lang"), "doc_id").join(known.where("doc_id % 4 = 1 and quality = 1"), "doc_id")
+    rows = held.where("not base_failed and lang is not null").toPandas()
+    assert rows[rows.toxic == 1].kept.mean() < 0.1
+    kept = rows.groupby(["lang", "toxic"]).kept.mean().to_dict()  # the rarest language has few toxic texts to learn from
+    assert all(share < 0.5 if toxic else share > 0.97 for (_, toxic), share in kept.items()), kept
+
+
+def test_flagged_words_match_whole_or_by_their_beginning():
+    flagged = quality_rules.FlaggedWords(["bad$", "wicked"])  # made up for the test
+    assert flagged.count({b"Bad,", b"badly", b"WICKEDLY!", b"wicke", b"\xff"}) == 2
+    assert quality_rules.FlaggedWords().count({b"bad"}) == 0
+
+
 def test_words_split_only_at_ascii_white_space():
     text = "a b\x1cc\x0bd"
     assert text.encode().split() == [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", text)]
