@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning, comparison, metrics, report, search, totals
 from ledgerloom.operators import fetch as fetching
-from ledgerloom.plans import downloads, history, identity, quality, refresh, statements
+from ledgerloom.plans import downloads, history, identity, outliers, peers, quality, refresh, statements
 from ledgerloom.schemas import FACT_COLUMNS, STATEMENTS, K
 from ledgerloom.session import checkpoint_dir, fresh_path
-from ledgerloom.sources import html, sinks, tables
+from ledgerloom.sources import html, layouts, sinks, tables
 from ledgerloom.streaming import statements as stream
 
 
@@ -305,6 +305,11 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     return quality.write_quarantine(spark, bad, path)
 
 
+def page_layout_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which layouts each statement's stored pages have had, from when to when, and how many of them can be read."""
+    return layouts.layout_changes(tables.read_table(spark, root, "statement_pages"))
+
+
 def company_from_url(spark: SparkSession, root: str) -> DataFrame:
     """Company named by every page's URL, and whether it matches the page's company."""
     pages = tables.read_table(spark, root, "statement_pages")
@@ -448,6 +453,21 @@ def rank_companies(spark: SparkSession, root: str) -> DataFrame:
     return comparison.rank_companies(_saved(spark, root))
 
 
+def ratio_outliers(spark: SparkSession, root: str, summaries: str | None = None, spread: float = 3.0) -> DataFrame:
+    """Published ratios far outside their peers' quartiles.
+
+    Give the folder of an earlier run's ``summaries``, and only statements saved since are added to them.
+    """
+    store = outliers.summary_store(spark, summaries or fresh_path(checkpoint_dir(spark), "ratio-summaries"))
+    outliers.summarise_new(store, _saved(spark, root))
+    return outliers.outliers(_saved(spark, root), store, spread)
+
+
+def peer_groups(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Companies of each basis in ``k`` groups with similar ratios."""
+    return peers.peer_groups(_saved(spark, root), k)
+
+
 def unbalanced_balance_sheets(spark: SparkSession, root: str, tolerance: float = 0.05) -> DataFrame:
     """Saved balance sheets whose totals do not add up."""
     return quality.unbalanced_balance_sheets(_saved(spark, root), tolerance)

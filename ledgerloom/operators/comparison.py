@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import K
@@ -31,6 +31,33 @@ def common_size(saved: DataFrame, base_lines: dict[str, str] = BASE_LINES) -> Da
     return lines.select(*K, "line_no", "period_no", "period", "label", "amount", share.alias("share"))
 
 
+def ratio_values(saved: DataFrame, *more: Column) -> DataFrame:
+    """Each company's published ratios by period, from the last line where a label repeats, with ``more`` aggregates."""
+    ratios = saved.where("statement = 'ratios' AND period IS NOT NULL AND amount IS NOT NULL AND NOT filled")
+    last = F.struct("line_no", F.col("period_no").isNotNull(), -F.col("period_no"))
+    return ratios.groupBy("company", *PEERS).agg(F.max_by("amount", last).alias("amount"), *more)
+
+
+def place_amounts(values: DataFrame, by: list[str], slices: int = 64) -> DataFrame:
+    """Each distinct amount among its peers, the rows equal in ``by``.
+
+    Adds how many have it (n), how many have a larger one (before) and how
+    many peers there are. No task sorts all peers: each takes one of ``slices``.
+    """
+    cuts = values.groupBy(*by).agg(
+        F.percentile_approx("amount", [k / slices for k in range(1, slices)]).alias("cuts"),
+        F.count("*").alias("peers"),
+    )
+    counts = values.groupBy(*by, "amount").agg(F.count("*").alias("n")).join(cuts, by)
+    counts = counts.withColumn("slice", F.size(F.filter("cuts", lambda cut: cut > F.col("amount")))).drop("cuts")
+    sizes = counts.groupBy(*by, "slice").agg(F.sum("n").alias("size"))
+    above = F.sum("size").over(Window.partitionBy(*by).orderBy("slice")) - F.col("size")
+    sizes = sizes.select(*by, "slice", above.alias("above"))
+    within = F.sum("n").over(Window.partitionBy(*by, "slice").orderBy(F.desc("amount"))) - F.col("n")
+    placed = counts.withColumn("within", within).join(sizes, [*by, "slice"])
+    return placed.withColumn("before", F.col("above") + F.col("within"))
+
+
 def rank_companies(saved: DataFrame, slices: int = 64) -> DataFrame:
     """Each company's place among all companies that report the same ratio for the same period.
 
@@ -40,22 +67,9 @@ def rank_companies(saved: DataFrame, slices: int = 64) -> DataFrame:
     slice, and ranked within their slice on top of the slices above it. The
     percentiles decide only where the cuts lie, so ranks and medians are exact.
     """
-    ratios = saved.where("statement = 'ratios' AND period IS NOT NULL AND amount IS NOT NULL AND NOT filled")
-    last = F.struct("line_no", F.col("period_no").isNotNull(), -F.col("period_no"))
-    values = ratios.groupBy("company", *PEERS).agg(F.max_by("amount", last).alias("amount"))
+    values = ratio_values(saved)
 
-    cuts = values.groupBy(*PEERS).agg(
-        F.percentile_approx("amount", [k / slices for k in range(1, slices)]).alias("cuts"),
-        F.count("*").alias("peers"),
-    )
-    counts = values.groupBy(*PEERS, "amount").agg(F.count("*").alias("n")).join(cuts, PEERS)
-    counts = counts.withColumn("slice", F.size(F.filter("cuts", lambda cut: cut > F.col("amount")))).drop("cuts")
-    sizes = counts.groupBy(*PEERS, "slice").agg(F.sum("n").alias("size"))
-    above = F.sum("size").over(Window.partitionBy(*PEERS).orderBy("slice")) - F.col("size")
-    sizes = sizes.select(*PEERS, "slice", above.alias("above"))
-    within = F.sum("n").over(Window.partitionBy(*PEERS, "slice").orderBy(F.desc("amount"))) - F.col("n")
-    placed = counts.withColumn("within", within).join(sizes, [*PEERS, "slice"])
-    placed = placed.withColumn("before", F.col("above") + F.col("within"))
+    placed = place_amounts(values, PEERS, slices)
 
     def amount_at(place):
         return F.max(F.when((F.col("before") < place) & (place <= F.col("before") + F.col("n")), F.col("amount")))
