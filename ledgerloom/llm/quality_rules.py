@@ -58,7 +58,8 @@ class FlaggedWords:
         """How many of some words are flagged; case and marks around a word don't count."""
         if not self.marks:
             return 0
-        return sum(word.strip(EDGE_MARKS) in self for word in b" ".join(words).decode(errors="replace").lower().split(" "))
+        bare = [word.strip(EDGE_MARKS) for word in b" ".join(words).decode(errors="replace").lower().split(" ")]
+        return sum(word in self for word in bare if word[: BEGINNINGS[0]] in self.heads)
 
 
 def repeated_window_words(words: list[bytes], size: int = 8) -> int:
@@ -289,13 +290,13 @@ def flagged_words(sample: DataFrame, min_share: float = 0.01, min_lift: float =
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
     whole = F.transform(words, lambda word: F.concat(word, F.lit(WORD_END)))
     starts = [F.transform(F.filter(words, lambda w: F.length(w) >= k), lambda w: F.substring(w, 1, k)) for k in BEGINNINGS]
-    marks = F.explode(F.array_distinct(F.concat(whole, *starts)))
-    counted = sample.select("toxic", marks.alias("mark")).groupBy("mark").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
-    )
-    found = counted.where(
-        (F.col("bad") >= max(5, min_share * toxic)) & (F.col("bad") / toxic >= min_lift * F.col("good") / others)
-    )
+    marks = F.explode(F.array_distinct(F.concat(whole, *starts))).alias("mark")
+    often = sample.where("toxic = 1").select(marks).groupBy("mark").agg(F.count("*").alias("bad"))
+    often = often.where(F.col("bad") >= max(5, min_share * toxic))
+    # At most the words of the bounded sample, so the other texts' words are looked up where they are read.
+    clean = sample.where("toxic = 0").select(marks).join(F.broadcast(often.select("mark")), "mark")
+    counted = often.join(clean.groupBy("mark").agg(F.count("*").alias("good")), "mark", "left")
+    found = counted.where(F.col("bad") / toxic >= min_lift * F.coalesce("good", F.lit(0)) / others)
     return FlaggedWords([row.mark for row in found.select("mark").collect()])
 
 
