@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning, sections
-from ledgerloom.operators.fetch import PAGE_KEY, distinct_rows
-from ledgerloom.plans.statements import build_statements_from_rows, usable_page_rows
+from ledgerloom.operators.fetch import PAGE_KEY
+from ledgerloom.plans.statements import build_statements_from_rows
 from ledgerloom.schemas import FACT_COLUMNS, K, PAGE
 
 DATES = [datetime.datetime(year, month, 1, tzinfo=datetime.UTC) for year, month in [(2025, 7), (2026, 1), (2026, 7), (2027, 1)]]
@@ -29,24 +29,17 @@ def fetch_validity(rows: DataFrame) -> DataFrame:
 def fetched_values(usable: DataFrame, anchors: DataFrame) -> DataFrame:
     """Every value of every fetch: page key columns, label, occurrence, period and amount.
 
-    ``usable`` has the rows of usable pages. Those from the footer on and
-    those with the period-length marker are left out. occurrence numbers the
-    rows of a fetch that have the same label and some value.
+    ``usable`` has packed usable pages. Rows from the footer on and those
+    with the period-length marker are left out. occurrence numbers the rows
+    of a fetch that have the same label and some value.
     """
-    footers = sections.locate_anchors(usable, anchors.where("is_footer")).groupBy(*PAGE_KEY).agg(F.min("row_no").alias("footer"))
-    cells = cleaning.promote_header(usable.drop("periods", "header_row"))
-    noisy = usable.where(text.has_noise(F.col("cells"))).select(*PAGE_KEY, "row_no")
-    kept = (
-        cells.where("value is not null")
-        .join(noisy, [*PAGE_KEY, "row_no"], "left_anti")
-        .join(footers, PAGE_KEY, "left")
-        .where("footer is null or row_no < footer")
-    )
-    # Where a header repeats a period, the first place counts, whether it has a value or not.
-    headers = usable.where("row_no = header_row").select(*PAGE_KEY, "periods")
-    kept = kept.join(headers, PAGE_KEY).where(F.array_position("periods", F.col("period")) == F.col("period_no") + 1)
+    located = sections.locate_anchors(usable, anchors.where("is_footer"))
+    footer = F.array_min(F.col("located.row_no"))
+    cut = located.withColumn("_footer", footer)
+    is_line = lambda r: (F.col("_footer").isNull() | (r["row_no"] < F.col("_footer"))) & ~text.has_noise(r["cells"])
+    cells = cleaning.period_cells(cut.withColumn("rows", F.filter("rows", is_line)), once=True).where("value is not null")
     rank = F.dense_rank().over(Window.partitionBy(*PAGE_KEY, "label").orderBy("row_no"))
-    return kept.select(*PAGE_KEY, "label", rank.alias("occurrence"), "period", text.parse_amount(F.col("value")).alias("amount"))
+    return cells.select(*PAGE_KEY, "label", rank.alias("occurrence"), "period", text.parse_amount(F.col("value")).alias("amount"))
 
 
 def statement_revisions(rows: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -59,10 +52,10 @@ def statement_revisions(rows: DataFrame, anchors: DataFrame) -> DataFrame:
     Table rows are exchanged by page_id once and handled fetch by fetch, so a
     page that is fetched very often is no hot group.
     """
-    usable = usable_page_rows(distinct_rows(rows.repartition("page_id")))
+    usable = cleaning.usable_packed(cleaning.packed_pages(rows.repartition("page_id")))
     values = fetched_values(usable, anchors)
     candidates = fetch_validity(rows).drop("next_at")
-    counted = usable.where("row_no = header_row").select("page_id")
+    counted = usable.select("page_id")
     by_time = Window.partitionBy(*PAGE).orderBy("fetched_at")
     fetches = (
         candidates.join(counted, "page_id", "left_semi")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import text
 from ledgerloom.operators import cleaning
-from ledgerloom.operators.fetch import distinct_rows
 from ledgerloom.operators.linking import components
 from ledgerloom.schemas import K
 from ledgerloom.session import saved
@@ -15,8 +14,8 @@ from ledgerloom.session import saved
 
 def reported_amounts(rows: DataFrame, min_rows: int = 5) -> DataFrame:
     """Every amount but zero that a usable page has reported: statement key, page_id, page_no, label, period and amount."""
-    usable = cleaning.with_usable(distinct_rows(rows.repartition("page_id")), min_rows).where("usable")
-    cells = cleaning.promote_header(usable).withColumn("amount", text.parse_amount(F.col("value")))
+    usable = cleaning.usable_packed(cleaning.packed_pages(rows.repartition("page_id")), min_rows)
+    cells = cleaning.period_cells(usable).withColumn("amount", text.parse_amount(F.col("value")))
     return cells.where("amount != 0").select(*K, "page_id", "page_no", "label", "period", "amount").distinct()
 
 

@@ -60,3 +60,11 @@ def test_statement_build_never_exchanges_rows_after_the_checkpoint(spark, tiny,
     plan = _plan(job(spark, tiny))
     assert "Scan ExistingRDD" in plan
     assert "Exchange hashpartitioning(company" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.merge_pages_sectioned, jobs.merge_pages_outer], ids=["sectioned", "outer"])
+def test_statement_build_sorts_table_rows_for_few_windows(spark, tiny, job):
+    # One window over the packed pages and three over lines; each further one over table rows is another pass.
+    plan = _plan(job(spark, tiny)).split("== Initial Plan ==")[-1]
+    assert 0 < len(re.findall(r"[-+] Window \[", plan)) <= 4
+    assert "Union" not in plan
