@@ -6,6 +6,7 @@ from __future__ import annotations
 import html as htmllib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from compare import norm
 
@@ -175,3 +176,13 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     sinks.export_statement_grid(lines, str(tmp_path / "grid"))
     grid = sinks.read_statement_grid(spark, str(tmp_path / "grid")).orderBy("line_no")
     assert [r.p0 for r in grid.collect()] == texts
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """However many pages arrive in one batch, only a few are held as Python texts and rows."""
+    page = "<div class='boxBg'><table class='table4'><tr><td>Made up</td></tr></table></div>"
+    arrived = pa.RecordBatch.from_pydict({"page_id": range(1050), "html": [page] * 1050})
+    parsed = list(extract._page_batches(extract.BOX_CLASS, extract.TABLE_CLASS, ["page_id"])(iter([arrived])))
+    assert max(batch.num_rows for batch in parsed) <= 100
+    assert [i for batch in parsed for i in batch.column("page_id").to_pylist()] == list(range(1050))
+    assert all(rows == [["Made up"]] for batch in parsed for rows in batch.column("rows").to_pylist())
