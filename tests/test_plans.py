@@ -68,3 +68,9 @@ def test_statement_build_sorts_table_rows_for_few_windows(spark, tiny, job):
     plan = _plan(job(spark, tiny)).split("== Initial Plan ==")[-1]
     assert 0 < len(re.findall(r"[-+] Window \[", plan)) <= 4
     assert "Union" not in plan
+
+
+def test_fetch_history_shuffles_hashes_and_not_cells(spark, tiny):
+    plan = _plan(jobs.fetch_history(spark, tiny)).split("== Initial Plan ==")[-1]
+    assert re.search(r"partial_collect_set\([^\n]*xxhash64\(cells", plan)
+    assert "first(cells" not in plan
