@@ -74,3 +74,25 @@ def test_fetch_history_shuffles_hashes_and_not_cells(spark, tiny):
     plan = _plan(jobs.fetch_history(spark, tiny)).split("== Initial Plan ==")[-1]
     assert re.search(r"partial_collect_set\([^\n]*xxhash64\(cells", plan)
     assert "first(cells" not in plan
+
+
+def _filters(df) -> list[str]:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter ", line)]
+
+
+@pytest.mark.parametrize("job", [jobs.merge_pages_sectioned, jobs.merge_pages_outer], ids=["sectioned", "outer"])
+def test_statement_build_does_not_work_out_page_arrays_again_in_filters(spark, tiny, job):
+    # Whether a page is usable is a filter over its rows; nothing else needs array functions there.
+    again = [line for line in _filters(job(spark, tiny)) if "transform(" in line or "array_sort(" in line or "sort_array(" in line]
+    assert not again
+
+
+def test_restated_lines_reads_todays_statements_instead_of_building_them_twice(spark, tiny):
+    plan = jobs.restated_lines(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+
+
+def test_renamed_lines_are_compared_without_joining_all_amounts(spark, tiny):
+    plan = jobs.match_renamed_lines(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join [^\n]*amount#", plan)
