@@ -186,3 +186,13 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(batch.num_rows for batch in parsed) <= 100
     assert [i for batch in parsed for i in batch.column("page_id").to_pylist()] == list(range(1050))
     assert all(rows == [["Made up"]] for batch in parsed for rows in batch.column("rows").to_pylist())
+
+
+def test_plain_tags_are_read_without_their_attributes(monkeypatch):
+    looked_at = []
+    whole = extract.HTMLParser.parse_starttag
+    monkeypatch.setattr(extract.HTMLParser, "parse_starttag", lambda self, i: looked_at.append(self.rawdata[i : i + 4]) or whole(self, i))
+    row = '<tr><td align="right" class="det">Sales</td><td>1&nbsp;</td><td a=">">2</td><TD>3</tr>'
+    page = f'<div class="boxBg"><table class="table4">{row * 2}</table></div>'
+    assert extract.table_rows(page) == [["Sales", "1\xa0", "2", "3"]] * 2
+    assert "<tr>" not in looked_at and len(looked_at) == 2 + 2 * 2  # the box, the table, and two odd cells a row
