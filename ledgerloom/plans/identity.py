@@ -13,10 +13,13 @@ from ledgerloom.session import saved
 
 
 def reported_amounts(rows: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Every amount but zero that a usable page has reported: statement key, page_id, page_no, label, period and amount."""
+    """Every amount but zero that a usable page has reported: statement key, page_id, page_no, label, period and amount.
+
+    Amounts that a page gives twice under one label may come twice.
+    """
     usable = cleaning.usable_packed(cleaning.packed_pages(rows.repartition("page_id")), min_rows)
     cells = cleaning.period_cells(usable).withColumn("amount", text.parse_amount(F.col("value")))
-    return cells.where("amount != 0").select(*K, "page_id", "page_no", "label", "period", "amount").distinct()
+    return cells.where("amount != 0").select(*K, "page_id", "page_no", "label", "period", "amount")
 
 
 def match_renamed_lines(rows: DataFrame, min_periods: int = 3) -> DataFrame:
@@ -40,9 +43,14 @@ def match_renamed_lines(rows: DataFrame, min_periods: int = 3) -> DataFrame:
         .join(amounts.groupBy(*K, "label").agg(F.collect_set("period").alias("periods")), [*K, "label"])
     )
 
-    values = amounts.select(*K, "period", "amount", "label").distinct()
+    # One shuffle serves both steps, and only amounts that several labels share give pairs.
+    # The hash comes first in the keys, so that rows are sorted by numbers rather than by texts that begin alike.
+    hashed = amounts.select(F.xxhash64(*K, "period", "amount").alias("hash"), *K, "period", "amount", "label")
+    values = hashed.repartition("hash").distinct()
+    shared = values.groupBy("hash", *K, "period", "amount").agg(F.collect_list("label").alias("labels")).where(F.size("labels") > 1)
     side = lambda df, name: df.withColumnRenamed("label", name)
-    equal = side(values, "a").join(side(values, "b"), [*K, "period", "amount"]).where("a < b")
+    equal = shared.select(*K, "period", "labels", F.explode("labels").alias("a"))
+    equal = equal.select(*K, "period", "a", F.explode("labels").alias("b")).where("a < b")
     equal = equal.groupBy(*K, "a", "b").agg(F.count_distinct("period").cast("int").alias("n")).where(F.col("n") >= min_periods)
     packed = lines.select(*K, "label", F.struct("latest", "since", "periods").alias("line"))
     for name in "ab":
