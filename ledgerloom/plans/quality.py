@@ -48,7 +48,8 @@ def failed_pages(parsed: DataFrame) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> DataFrame:
     """Save the bad-page list as Parquet at ``path`` and return it read back."""
-    bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+    with html.small_batches(spark):
+        bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*QUARANTINE_COLUMNS)
 
 

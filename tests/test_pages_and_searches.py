@@ -196,3 +196,14 @@ def test_plain_tags_are_read_without_their_attributes(monkeypatch):
     page = f'<div class="boxBg"><table class="table4">{row * 2}</table></div>'
     assert extract.table_rows(page) == [["Sales", "1\xa0", "2", "3"]] * 2
     assert "<tr>" not in looked_at and len(looked_at) == 2 + 2 * 2  # the box, the table, and two odd cells a row
+
+
+def test_python_gets_few_pages_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    counted = spark.range(0, 1000, numPartitions=1).mapInArrow(sizes, "n long")
+    with extract.small_batches(spark):
+        assert {r.n for r in counted.collect()} == {extract.PAGES_AT_ONCE}
+    assert {r.n for r in counted.collect()} == {1000}
