@@ -96,3 +96,9 @@ def test_restated_lines_reads_todays_statements_instead_of_building_them_twice(s
 def test_renamed_lines_are_compared_without_joining_all_amounts(spark, tiny):
     plan = jobs.match_renamed_lines(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Join [^\n]*amount#", plan)
+
+
+def test_revisions_exchange_whole_lines_rather_than_single_amounts(spark, tiny):
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(jobs.statement_revisions(spark, tiny)))
+    assert any("label#" in k for k in keys)
+    assert not any("period#" in k for k in keys)
