@@ -65,3 +65,10 @@ def test_restarted_stream_goes_on_with_late_and_repeated_rows(spark, tiny, tmp_p
     assert current.version().number == 3
     held = VersionedTable(spark, state + "/rows", STATEMENT_ROWS, K).read()
     assert held.groupBy(*PAGE).agg({"page_id": "max"}).count() == held.select("page_id").distinct().count()
+
+
+def test_stream_keeps_no_second_copy_of_what_it_merges_and_builds(spark, tiny, tmp_path):
+    state = tmp_path / "state"
+    rows = tables.table_path(spark, tiny, "statement_rows")
+    run_statement_stream(spark, rows, tables.read_table(spark, tiny, "anchors"), str(state), str(tmp_path / "out"))
+    assert {path.name.partition("-")[0] for path in state.iterdir()} == {"arrived", "keys", "progress", "rows"}
