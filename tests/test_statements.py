@@ -13,8 +13,9 @@ import pytest
 from compare import norm
 
 from ledgerloom import jobs
+from ledgerloom.operators import merge
 from ledgerloom.plans import statements
-from ledgerloom.schemas import ANCHORS, STATEMENT_ROWS
+from ledgerloom.schemas import ANCHORS, STATEMENT_ROWS, K
 
 
 def _rows_of(df):
@@ -241,3 +242,13 @@ def test_views_of_merged_statements_match_brute_force(spark, folder):
             amounts[r[7]], periods[r[7]] = r[10], r[8]
     lines = [(*line, *amounts, *periods) for line, (amounts, periods) in wide.items()]
     assert _rows_of(jobs.statement_history_wide(spark, root)) == _want(lines)
+
+
+def test_single_pages_are_merged_without_the_others(spark, monkeypatch):
+    from folders import data_dir
+
+    merged, real = [], merge.merge_lines
+    monkeypatch.setattr(merge, "merge_lines", lambda lines, *more, **named: merged.append(lines) or real(lines, *more, **named))
+    facts = jobs.merge_single_page(spark, data_dir("odd"))
+    keys = lambda df: set(map(tuple, df.select(*K).distinct().collect()))
+    assert keys(merged[0]) == keys(facts) != set()
