@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -252,3 +253,19 @@ def test_single_pages_are_merged_without_the_others(spark, monkeypatch):
     facts = jobs.merge_single_page(spark, data_dir("odd"))
     keys = lambda df: set(map(tuple, df.select(*K).distinct().collect()))
     assert keys(merged[0]) == keys(facts) != set()
+
+
+def test_lines_are_merged_without_sorting_them_as_rows(spark):
+    at = datetime.datetime(2025, 1, 1)
+    cells = [["Balance Sheet"], ["", "Mar 24", "Mar 23"], ["Cash", "1", "2"], ["Other", "3", "4"], ["Other", "5", "6"], ["Other", "7", "8"]]
+    stored = [
+        {"page_id": 1, "company": "a", "basis": "standalone", "statement": "balance_sheet", "page_no": 0, "fetched_at": at, "row_no": i, "cells": c}
+        for i, c in enumerate(cells)
+    ]
+    rows, anchors = spark.createDataFrame(stored, STATEMENT_ROWS), spark.createDataFrame([], ANCHORS)
+    for build in (statements.build_statements_from_rows, statements.build_statements_outer_from_rows):
+        facts = build(rows, anchors)
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+        assert not re.findall(r"\bSort \[[^\]]*\blabel#", plan)
+        other = facts.where("label = 'Other' and period = 'Mar 23'").select("occurrence", "raw")
+        assert sorted(map(tuple, other.collect())) == [(1, "4"), (2, "6"), (3, "8")]
