@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
 
 import brute_force as B
 import pyarrow.parquet as pq
@@ -13,8 +14,8 @@ from pyspark.sql import types as T
 
 from ledgerloom import jobs
 from ledgerloom.operators import metrics, report
-from ledgerloom.schemas import FACTS, FACT_COLUMNS
-from ledgerloom.sources import html, tables
+from ledgerloom.schemas import FACTS, FACT_COLUMNS, REPORT, REPORT_COLUMNS
+from ledgerloom.sources import html, sinks, tables
 
 
 def rows_of(df) -> Counter:
@@ -67,3 +68,17 @@ def test_template_by_position_matches_sql(spark, folder):
     WHERE t.sheet = '{report.DEFAULT_SHEET}' AND t.col_no >= 3
     """
     assert differences(jobs.template_fill_by_position(spark, root), con, sql) == ""
+
+
+def test_folders_of_a_report_are_listed_by_few_tasks(spark, tmp_path):
+    companies = [(f"company{i}", "standalone", "Mar 24", 0, 1, "Sales", None, Decimal(i)) for i in range(100)]
+    report_rows = spark.createDataFrame(companies, T.StructType([REPORT[c] for c in REPORT_COLUMNS]))
+    sinks.write_report(report_rows, str(tmp_path / "report"), by_company=True)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "folders of a report")
+    read = sinks.read_report(spark, str(tmp_path / "report"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism < 100
+    assert rows_of(read) == rows_of(report_rows)
